@@ -16,16 +16,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet folder with a fixed schema; a folder not yet written is empty."""
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Read a Parquet folder (or glob) with a fixed schema; ``None`` when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+            return None
         raise
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder with a fixed schema; a folder not yet written is empty."""
+    df = read_parquet_if_exists(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def read_union(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Union of several Parquet locations under one schema, skipping missing ones."""
     frames = [read_parquet_or_empty(spark, p, schema) for p in paths]
