@@ -61,3 +61,13 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list, list[str]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cur.fetchall(), cols
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
