@@ -14,20 +14,44 @@ def new_invoices(batch: DataFrame, existing: DataFrame | None, keys: str | list[
     Works on whole invoices: a later line of a known invoice is skipped too,
     while repeated lines inside the batch all stay.  ``existing=None`` (no
     staging table yet) keeps everything.  The known keys are reduced to a
-    distinct set first; Spark then picks a broadcast or a sort-merge join from
-    its measured size (the key set grows with history, so it is never forced).
+    set of the batch's own keys first (a semi-join whose small side, the
+    batch's keys, Spark broadcasts once adaptive execution has measured it),
+    so the growing history of keys is scanned but never shuffled; no
+    broadcast is forced.
     """
     if existing is None:
         return batch
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return batch.join(distinct_keys(existing, keys), keys, "left_anti").select(*batch.columns)
+    known = distinct_keys(existing.join(distinct_keys(batch, keys), keys, "left_semi"), keys)
+    return batch.join(known, keys, "left_anti").select(*batch.columns)
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key tuple, NULL equal to NULL, is not in ``right``."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        c = left[k].eqNullSafe(right[f"{prefix}{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
+    return cond
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key tuple, NULL equal to NULL, is not in ``right``.
+
+    ``right`` (for example every stored fact of a month) is first reduced to
+    the key tuples that occur in ``left``, so only matching keys travel.
+    """
+    lk = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys]).distinct()
+    r = right.select(*keys)
+    r = r.join(lk, _null_safe_on(r, lk, keys, "_l_"), "left_semi")
+    r = r.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+    return left.join(r, _null_safe_on(left, r, keys, "_r_"), "left_anti")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    For small tables derived from configuration (not from the data), whose
+    size is checked here instead of assumed; beyond the bound the join is
+    left to the planner.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

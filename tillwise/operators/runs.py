@@ -7,11 +7,14 @@ would be one chain of Spark jobs per run; instead the log is replayed in one
 plan:
 
 * every windowed run is expanded into the calendar days its window touches
-  (a small table derived from the run log, not from the data);
-* line groups are matched to runs with an equi-join on (axis, day) followed
-  by the exact bound check, which finds every run whose window contains the
-  group without a cross join;
-* whole-table runs contain every line and are added as a constant.
+  (a small table derived from the run log, not from the data, whose size is
+  checked before it is broadcast);
+* line groups (distinct invoice, invoice time and ingest stamp) are matched
+  to runs with one equi-join on (axis, day) followed by the exact bound
+  check, which finds every run whose window contains the group without a
+  cross join;
+* whole-table runs contain every line; the one that matters (the earliest
+  for facts, the latest for dimensions) joins through a single "whole" key.
 
 Facts keep, for each ``(invoiceno, invoicedate)`` pair, the valid lines of
 the earliest run that selected a valid line of the pair (later runs skip a
@@ -21,12 +24,15 @@ run carrying the key.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import is_valid_sale, local_day, parse_bound
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.filters import BACKFILL, INCREMENTAL
+from tillwise.operators.joins import broadcast_if_small
 
 PAIR = ["invoiceno", "invoicedate"]
 
@@ -51,13 +57,28 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_days(resolved: DataFrame, tz: str = "UTC") -> DataFrame:
-    """``(run_id, time_column, day, start_ts, end_ts, end_closed)`` for each day a
-    windowed run touches.  Empty or reversed windows touch no day."""
+# Day key of the "whole table" axis; the axis name keeps it apart from real
+# days.  Whole-table runs match every line group through this one key.
+WHOLE_TABLE_DAY = _dt.date(1970, 1, 1)
+
+
+def run_days(resolved: DataFrame, tz: str = "UTC", whole_runs: list[int] | None = None) -> DataFrame:
+    """``(run_id, time_column, day, start_ts, end_ts, end_closed)`` per day a run touches.
+
+    Windowed runs touch the days from their start day to their end day
+    (empty or reversed windows touch none).  The whole-table runs listed in
+    ``whole_runs`` get one row on the ``whole`` axis.
+    """
     s, e = local_day("start_ts", tz), local_day("end_ts", tz)
     days = F.when(e >= s, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
-    return resolved.where(~F.col("whole_table")).select(
+    out = resolved.where(~F.col("whole_table")).select(
         "run_id", "time_column", F.explode(days).alias("day"), "start_ts", "end_ts", "end_closed")
+    if whole_runs:
+        out = out.unionByName(
+            resolved.where(F.col("run_id").isin(list(whole_runs))).select(
+                "run_id", F.lit("whole").alias("time_column"), F.lit(WHOLE_TABLE_DAY).alias("day"),
+                "start_ts", "end_ts", "end_closed"))
+    return out
 
 
 def whole_table_runs(resolved: DataFrame) -> list[int]:
@@ -65,32 +86,33 @@ def whole_table_runs(resolved: DataFrame) -> list[int]:
     return [r[0] for r in resolved.where(F.col("whole_table")).select("run_id").collect()]
 
 
-def window_candidates(groups: DataFrame, resolved: DataFrame, ingest_col: str = "ingested_at",
-                      event_col: str = "invoicedate", tz: str = "UTC") -> DataFrame:
-    """``groups`` plus ``run_id``: one row per windowed run containing the group's time.
+def window_candidates(groups: DataFrame, resolved: DataFrame, whole_runs: list[int] | None = None,
+                      ingest_col: str = "ingested_at", event_col: str = "invoicedate", tz: str = "UTC") -> DataFrame:
+    """``groups`` plus ``run_id``: one row per run whose window contains the group.
 
-    Whole-table runs are not included; see :func:`whole_table_runs`.
+    Each group is expanded to three keys - (ingestion axis, its ingest day),
+    (event axis, its invoice day), (whole axis) - and equi-joined to the
+    run days in one broadcast join; the exact bound check follows.  Only the
+    whole-table runs listed in ``whole_runs`` are matched.
     """
-    days = run_days(resolved, tz)
-    out = None
-    for axis, col in (("ingested_at", ingest_col), ("invoicedate", event_col)):
-        d = days.where(F.col("time_column") == axis).drop("time_column")
-        t = F.col(col)
-        inside = (t >= F.col("start_ts")) & F.when(F.col("end_closed"), t <= F.col("end_ts")).otherwise(t < F.col("end_ts"))
-        matched = (
-            groups.withColumn("day", local_day(col, tz))
-            .join(d, "day")
-            .where(inside)
-            .drop("day", "start_ts", "end_ts", "end_closed")
-        )
-        out = matched if out is None else out.unionByName(matched)
-    return out
-
-
-def _with_whole_table_run(groups: DataFrame, cands: DataFrame, run_id: int | None) -> DataFrame:
-    if run_id is None:
-        return cands
-    return cands.unionByName(groups.withColumn("run_id", F.lit(run_id).cast("bigint")))
+    # One row per (run, day): bounded by the run log, not by the data.  A
+    # day of lines can be very large, so the join must not shuffle on day.
+    days = broadcast_if_small(run_days(resolved, tz, whole_runs))
+    keys = F.array(
+        F.struct(F.lit("ingested_at").alias("time_column"), local_day(ingest_col, tz).alias("day"), F.col(ingest_col).alias("_t")),
+        F.struct(F.lit("invoicedate").alias("time_column"), local_day(event_col, tz).alias("day"), F.col(event_col).alias("_t")),
+        F.struct(F.lit("whole").alias("time_column"), F.lit(WHOLE_TABLE_DAY).alias("day"), F.lit(None).cast("timestamp").alias("_t")),
+    )
+    cols = groups.columns
+    t = F.col("_t")
+    inside = (F.col("time_column") == "whole") | (
+        (t >= F.col("start_ts")) & F.when(F.col("end_closed"), t <= F.col("end_ts")).otherwise(t < F.col("end_ts")))
+    return (
+        groups.select(*cols, F.inline(keys))
+        .join(days, ["time_column", "day"])
+        .where(inside)
+        .select(*cols, "run_id")
+    )
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
@@ -107,7 +129,7 @@ def replay_fact_lines(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") ->
     keys = PAIR + ["ingested_at"]
     groups = valid.select(*keys).distinct()
     whole = whole_table_runs(resolved)
-    cands = _with_whole_table_run(groups, window_candidates(groups, resolved, tz=tz), min(whole) if whole else None)
+    cands = window_candidates(groups, resolved, [min(whole)] if whole else [], tz=tz)
     first = Window.partitionBy(*PAIR)
     accepted = (
         cands.withColumn("_first", F.min("run_id").over(first))
@@ -132,7 +154,7 @@ def replay_dimension(lines: DataFrame, resolved: DataFrame, key: str, value: str
     src = lines.where(F.col(key).isNotNull()) if drop_null_key else lines
     groups = src.groupBy(key, "ingested_at", "invoicedate").agg(F.max(value).alias(value))
     whole = whole_table_runs(resolved)
-    cands = _with_whole_table_run(groups, window_candidates(groups, resolved, tz=tz), max(whole) if whole else None)
+    cands = window_candidates(groups, resolved, [max(whole)] if whole else [], tz=tz)
     best = F.max(F.struct("run_id", "ingested_at", "invoicedate", value)).getField(value)
     return cands.groupBy(F.col(key).alias(out_key)).agg(best.alias(out_value))
 
@@ -142,7 +164,7 @@ def run_window_sizes(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") ->
     valid = is_valid_sale("quantity", "unitprice")
     groups = lines.groupBy("invoiceno", "ingested_at", "invoicedate").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(valid).alias("_valid"))
-    cands = window_candidates(groups, resolved, tz=tz)
+    cands = window_candidates(groups, resolved, [], tz=tz)
     per_run = (
         cands.groupBy("run_id", "invoiceno").agg(F.sum("_lines").alias("_lines"), F.sum("_valid").alias("_valid"))
         .groupBy("run_id").agg(F.sum("_lines").alias("lines"), F.sum("_valid").alias("valid_lines"),

@@ -98,17 +98,28 @@ def parse_export_lines(lines: DataFrame, header_line: int = 1, keep_all: bool =
     row is returned and ``is_data`` tells data lines apart (for per-file
     reports that must list header-only files).
     """
-    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS)
     typed = _typed_fields(F.col("_raw"))
     src = lines if keep_all else _data_lines(lines, header_line)
-    extra = [is_data_line(header_line).alias("is_data")] if keep_all else []
+    extra = ["is_data"] if keep_all else []
+    if keep_all:
+        src = src.withColumn("is_data", is_data_line(header_line))
     return (
-        src.select("file_key", "line_no", "landed_at", raw.alias("_raw"), *extra)
-        .select("file_key", "line_no", "landed_at", *[typed[n].alias(n) for n in EXPORT_FIELDS],
-                *(["is_data"] if keep_all else []))
+        _tokenise(src, ["file_key", "line_no", "landed_at", *extra])
+        .select("file_key", "line_no", "landed_at", *[typed[n].alias(n) for n in EXPORT_FIELDS], *extra)
     )
 
 
+def _tokenise(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_raw``, the line split into eight string fields.
+
+    The tokenised struct comes out of a one-element ``inline``, so later
+    filters on parsed fields (such as dropping keyless lines) stay above it
+    instead of being pushed down with a second copy of the parser.
+    """
+    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS)
+    return lines.select(F.inline(F.array(F.struct(*[F.col(c) for c in keep], raw.alias("_raw")))))
+
+
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields of a CSV line, quoted commas excluded."""
     return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ",", -1))
@@ -120,9 +131,8 @@ def malformed_export_lines(lines: DataFrame, header_line: int = 1, expected_fiel
     ``bad_fields`` names, in schema order, the fields that are present and
     non-empty but do not parse as their type.
     """
-    raw = F.from_csv(F.col("line"), _RAW_SCHEMA, _CSV_OPTIONS)
-    parsed = _data_lines(lines, header_line).select(
-        "file_key", "line_no", field_count(F.col("line")).alias("field_count"), raw.alias("_raw"))
+    counted = _data_lines(lines, header_line).withColumn("field_count", field_count(F.col("line")))
+    parsed = _tokenise(counted, ["file_key", "line_no", "field_count"])
     typed = _typed_fields(F.col("_raw"))
     checks = []
     for name in ("quantity", "invoicedate", "unitprice", "customerid"):
