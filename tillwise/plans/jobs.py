@@ -68,12 +68,13 @@ TRADING_START, TRADING_END = _dt.date(2010, 1, 1), _dt.date(2011, 12, 31)
 STAGING_SUITE = "stage_lines_v1"
 
 
-def staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staged_lines").select(*STAGING_COLUMNS)
+def staged(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "staged_lines", spread).select(*STAGING_COLUMNS)
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines").select("file_key", "line_no", "landed_at", "line")
+    """Landing export lines, spread for parsing."""
+    return read_table(spark, data_dir, "landing_lines", spread=True).select("file_key", "line_no", "landed_at", "line")
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +373,7 @@ def daily_ingest_then_validate(spark, data_dir, poke_interval: float = 60.0, tim
 
 def _load_job(spark, data_dir, mode, start, end):
     w = wh.Warehouse(scratch_path(spark, "warehouse"))
-    wh.load_star(staged(spark, data_dir), w, mode, start, end)
+    wh.load_star(staged(spark, data_dir, spread=True), w, mode, start, end)
     return wh.stored_facts(spark, w)
 
 

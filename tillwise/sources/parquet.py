@@ -34,14 +34,15 @@ def partitioned_write(df: DataFrame, path: str, partition_col: str, sort_cols: l
                       cluster_cols: list[str] | None = None, mode: str = "append") -> None:
     """Write ``df`` laid out by ``partition_col`` with rows sorted inside files.
 
-    Rows are hash-distributed on the partition column plus ``cluster_cols``,
-    so a large month spreads over many tasks while all rows sharing the
+    Rows are range-partitioned on the partition column plus ``cluster_cols``:
+    each task holds a contiguous run of months (few, large files per month),
+    a large month still spreads over many tasks, and all rows sharing the
     cluster key land in the same file (a file commit is atomic, so a stopped
     write never leaves half of such a group).  ``mode="overwrite"`` replaces
     only the partitions present in ``df`` (dynamic partition overwrite).
     """
     keys = [partition_col] + list(cluster_cols or [])
-    out = df.repartition(*keys).sortWithinPartitions(partition_col, *sort_cols)
+    out = df.repartitionByRange(*keys).sortWithinPartitions(partition_col, *sort_cols)
     writer = out.write.partitionBy(partition_col)
     if mode == "overwrite":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

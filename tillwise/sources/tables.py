@@ -11,9 +11,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a table too coarse to split into enough scan tasks is
+    spread over the cluster first (see :func:`spread_unsplittable`); jobs
+    ask for it before heavy per-line work such as parsing or sorting.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_unsplittable(df) if spread else df
+
+
+def spread_unsplittable(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread a coarsely split input round-robin over ``min_tasks`` tasks.
+
+    Parquet splits by row group, so one file holding a single row group is
+    read by one task.  When the scan yields at most half of ``min_tasks``
+    (default: the cluster's parallelism) tasks, the rows are redistributed
+    once, so per-line work runs on every core.  Large, many-file inputs
+    never take this path.  Column pruning and filters still reach the scan.
+    """
+    want = min_tasks if min_tasks is not None else df.sparkSession.sparkContext.defaultParallelism
+    if want > 1 and df.rdd.getNumPartitions() * 2 <= want:
+        return df.repartition(want)
+    return df
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
