@@ -422,6 +422,12 @@ def replay_customer_dim(spark, data_dir):
                                  "customerid", "country", "CustomerID", "customer_country")
 
 
+def replay_product_dim(spark, data_dir):
+    """Product dimension after replaying every requested load (a NULL stock code is one key)."""
+    return runs.replay_dimension(staged(spark, data_dir), _resolved_runs(spark, data_dir),
+                                 "stockcode", "description", "StockCode", "product_desc", drop_null_key=False)
+
+
 # --- reports --------------------------------------------------------------------------------------
 
 def invoice_totals(spark, data_dir):
