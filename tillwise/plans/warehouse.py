@@ -181,10 +181,15 @@ def compact_dimension(rows: DataFrame, key: str, value: str, target_path: str,
 
 
 def quarantine_rejects(staging: DataFrame, wh: Warehouse) -> DataFrame:
-    """Write the lines the fact load rejects, each with its reasons, next to the facts."""
+    """Write the lines the fact load rejects, each with its reasons, next to the facts.
+
+    The quarantine is a snapshot of ``staging``'s rejects, replaced on each
+    run (it is never read by the write), so running it again duplicates
+    nothing.  Every staged line is either a valid fact or here.
+    """
     reasons = rejection_reasons("quantity", "unitprice")
     rejected = staging.select(*STAGING.fieldNames(), reasons.alias("reasons")).where(F.size("reasons") > 0)
-    rejected.write.mode("append").parquet(wh.quarantine_path)
+    rejected.write.mode("overwrite").parquet(wh.quarantine_path)
     return staging.sparkSession.read.parquet(wh.quarantine_path)
 
 

@@ -18,9 +18,27 @@ from pyspark.sql import SparkSession
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+# Settings for large clusters (hundreds of executors, tens of terabytes):
+# start from many shuffle partitions and let adaptive execution coalesce
+# them to about the advisory size; split skewed join partitions; read files
+# in splits that fit comfortably in task memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tillwise", shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI on, AQE on."""
+                  extra: dict | None = None, cluster: bool = False) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI on, AQE on.
+
+    ``cluster=True`` adds :data:`CLUSTER_SETTINGS`.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -29,10 +47,11 @@ def build_session(master: str | None = None, app_name: str = "tillwise", shuffle
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
