@@ -64,3 +64,24 @@ def test_calendar_top_up_is_idempotent(spark, sf0001, tmp_path):
     first = jobs.top_up_calendar(spark, paths, str(tmp_path / "cal"), jobs.CALENDAR_START, jobs.CALENDAR_END).count()
     second = jobs.top_up_calendar(spark, paths, str(tmp_path / "cal"), jobs.CALENDAR_START, jobs.CALENDAR_END).count()
     assert first > 0 and second == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import types as T
+    names = ["daily_revenue", "late_arrivals_by_ingest_day", "load_run_bounds", "staging_column_profile"]
+
+    def snapshot():
+        out = {}
+        for n in names:
+            df = getattr(jobs, n)(spark, sf001)
+            cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                    for f in df.schema.fields]
+            out[n] = sorted(map(str, df.select(*cols).collect()))
+        return out
+
+    base = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

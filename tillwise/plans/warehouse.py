@@ -146,6 +146,9 @@ def load_star(staging: DataFrame, wh: Warehouse, mode: str | None = "incremental
     ``backfill`` (invoice-time window, closed); a missing bound loads the
     whole table with a warning.  ``on_step`` is called after each write step
     (``dimensions``, ``facts``, ``revenue``) and may raise to stop the load.
+    ``persist_window`` keeps the window's lines for the load's four reads;
+    turn it off for very large backfills, where four column-pruned scans
+    cost less than caching every column.
     """
     spark = staging.sparkSession
     window = load_window(staging.select(*STAGING.fieldNames()), mode, start, end)
