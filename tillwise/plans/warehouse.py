@@ -35,7 +35,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,40 +138,32 @@ def refresh_revenue(spark: SparkSession, wh: Warehouse, months: list) -> None:
 
 def load_star(staging: DataFrame, wh: Warehouse, mode: str | None = "incremental", start: Bound = None,
               end: Bound = None, loaded_at: _dt.datetime | None = None, tz: str = "UTC",
-              on_step: Callable[[str], None] | None = None, persist_window: bool = True) -> LoadResult:
+              on_step: Callable[[str], None] | None = None) -> LoadResult:
     """Load one window of staging into both dimensions, the facts and daily revenue.
 
     ``mode`` is ``incremental`` (ingestion-time window, half-open) or
     ``backfill`` (invoice-time window, closed); a missing bound loads the
     whole table with a warning.  ``on_step`` is called after each write step
     (``dimensions``, ``facts``, ``revenue``) and may raise to stop the load.
-    ``persist_window`` keeps the window's lines for the load's four reads;
-    turn it off for very large backfills, where four column-pruned scans
-    cost less than caching every column.
+    The window is read four times (two dimensions, the month list, the
+    facts), each a column-pruned scan with the window filter pushed down,
+    which measured cheaper than caching every column of the window.
     """
     spark = staging.sparkSession
     window = load_window(staging.select(*STAGING.fieldNames()), mode, start, end)
-    if persist_window:
-        # Read four times (two dimensions, the month list, the facts); kept in
-        # memory and on disk for this load only.  Lost blocks are recomputed.
-        window = window.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_dimensions(window, wh, loaded_at)
-        if on_step:
-            on_step("dimensions")
-        facts = fact_sales(window, tz, with_month=True)
-        months = [r[0] for r in facts.select("yyyymm").distinct().collect()]
-        if months:
-            append_facts(facts, wh, months)
-        if on_step:
-            on_step("facts")
-        if months:
-            refresh_revenue(spark, wh, months)
-        if on_step:
-            on_step("revenue")
-    finally:
-        if persist_window:
-            window.unpersist()
+    write_dimensions(window, wh, loaded_at)
+    if on_step:
+        on_step("dimensions")
+    facts = fact_sales(window, tz, with_month=True)
+    months = [r[0] for r in facts.select("yyyymm").distinct().collect()]
+    if months:
+        append_facts(facts, wh, months)
+    if on_step:
+        on_step("facts")
+    if months:
+        refresh_revenue(spark, wh, months)
+    if on_step:
+        on_step("revenue")
     return LoadResult(months=months)
 
 
