@@ -26,7 +26,12 @@ def new_invoices(batch: DataFrame, existing: DataFrame | None, keys: str | list[
     return batch.join(known, keys, "left_anti").select(*batch.columns)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
+def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str], prefix: str = ""):
+    """Join condition: ``left[k]`` equals ``right[prefix + k]`` for every key, NULL equal to NULL.
+
+    Give the right side's keys a prefix when both sides come from the same
+    table, so each side's columns resolve unambiguously.
+    """
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[f"{prefix}{k}"])
@@ -42,9 +47,9 @@ def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> D
     """
     lk = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys]).distinct()
     r = right.select(*keys)
-    r = r.join(lk, _null_safe_on(r, lk, keys, "_l_"), "left_semi")
+    r = r.join(lk, null_safe_condition(r, lk, keys, "_l_"), "left_semi")
     r = r.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    return left.join(r, _null_safe_on(left, r, keys, "_r_"), "left_anti")
+    return left.join(r, null_safe_condition(left, r, keys, "_r_"), "left_anti")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import is_valid_sale, local_day, parse_bound
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.filters import BACKFILL, INCREMENTAL
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import broadcast_if_small, null_safe_condition
 
 PAIR = ["invoiceno", "invoicedate"]
 
@@ -115,14 +115,6 @@ def window_candidates(groups: DataFrame, resolved: DataFrame, whole_runs: list[i
     )
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def replay_fact_lines(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:
     """Staging lines (all columns) that the replayed run log leaves stored as facts."""
     valid = lines.where(is_valid_sale("quantity", "unitprice"))
@@ -134,9 +126,17 @@ def replay_fact_lines(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") ->
     accepted = (
         cands.withColumn("_first", F.min("run_id").over(first))
         .where(F.col("run_id") == F.col("_first"))
-        .select(*keys)
+        .select(*[F.col(k).alias(f"_a_{k}") for k in keys])
+    )
+    # Lines are removed through the groups that are NOT stored (a pair
+    # restaged into a later window, or a group no run selects).  That set is
+    # usually small, so adaptive execution can broadcast it and the lines
+    # never shuffle; when it is large the join stays a sort-merge join.
+    rejected = (
+        groups.join(accepted, null_safe_condition(groups, accepted, keys, "_a_"), "left_anti")
+        .select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     )
-    return valid.join(accepted, _null_safe(valid, accepted, keys), "left_semi")
+    return valid.join(rejected, null_safe_condition(valid, rejected, keys, "_r_"), "left_anti")
 
 
 def replay_facts(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:
