@@ -60,3 +60,13 @@ def test_suite_is_one_scan(spark, sf001):
     from tests.compare import plan_text
     plan = plan_text(jobs.validate_all_suites(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+
+
+def test_approximate_profile_matches_exact_on_small_columns(spark):
+    rows = [(i % 7, f"v{i % 11}", None if i % 5 == 0 else float(i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "a int, b string, c double")
+    exact = {r.column_name: r for r in dq.column_profile(df).collect()}
+    approx = {r.column_name: r for r in dq.column_profile(df, exact_distinct=False).collect()}
+    assert {k: (v.distinct_values, v.nulls, v.min_value, v.max_value) for k, v in exact.items()} == \
+           {k: (v.distinct_values, v.nulls, v.min_value, v.max_value) for k, v in approx.items()}
+    assert exact["a"].distinct_values == 7 and exact["c"].nulls == 40

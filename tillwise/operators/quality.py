@@ -209,18 +209,21 @@ def hard_gate(df: DataFrame, key: str = "invoiceno") -> dict:
     return row
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs, distinct non-NULL values, and min / max as text per column.
 
     Numbers print in Spark's decimal form (NaN sorts above every number),
     timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` UTC, strings as stored.
-    All columns are profiled by one aggregation.
+    All columns are profiled by one aggregation.  Exact distinct counts
+    shuffle every column's distinct values; ``exact_distinct=False`` uses
+    HyperLogLog++ estimates (relative error ``rsd``) merged map-side.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
+        distinct = F.count_distinct(c) if exact_distinct else F.approx_count_distinct(c, rsd)
+        aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), distinct.alias(f"_d{i}"),
                  F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
         if isinstance(f.dataType, T.TimestampType):
             text = utc_text
