@@ -112,8 +112,9 @@ class LoadInterruptedError(RuntimeError):
 
 @dataclass
 class LoadResult:
+    """Month keys the load touched (its facts and refreshed revenue)."""
+
     months: list
-    new_fact_rows: int | None = None
 
 
 def write_dimensions(lines: DataFrame, wh: Warehouse, loaded_at: _dt.datetime | None = None) -> None:
