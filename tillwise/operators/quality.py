@@ -123,32 +123,46 @@ def _type_matches(dtype: T.DataType, wanted: str | None) -> bool:
     return w in (type(dtype).__name__.lower(), dtype.simpleString().lower(), dtype.typeName().lower())
 
 
-def _mostly_ok(evaluated, unexpected, mostly: float):
-    return (evaluated == 0) | ((evaluated - unexpected).cast("double") >= F.lit(float(mostly)) * evaluated.cast("double"))
+def _mostly_ok(evaluated, unexpected, mostly):
+    m = mostly if not isinstance(mostly, (int, float)) else F.lit(float(mostly))
+    return (evaluated == 0) | ((evaluated - unexpected).cast("double") >= m * evaluated.cast("double"))
 
 
-def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One report row per rule, from a single aggregation over ``df``."""
+COUNTS_SCHEMA = T.StructType(REPORT_SCHEMA.fields[:6] + [
+    T.StructField("mostly", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("type_ok", T.BooleanType()),
+])
+
+
+def _check_known(rules: list[Rule]) -> None:
     for r in rules:
         if r.expectation_type not in KNOWN_TYPES:
             raise ValueError(f"unknown expectation type {r.expectation_type!r} (suite {r.suite_name}, rule {r.rule_no})")
+
+
+def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per rule, the additive counts it is judged on, from one aggregation over ``df``.
+
+    ``evaluated`` and ``unexpected`` add up across disjoint parts of a
+    table, so the counts of a table that grows by appends can be kept per
+    part and summed (:func:`finish_report`) instead of re-scanning it.
+    """
+    _check_known(rules)
     if not rules:
-        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
+        return df.sparkSession.createDataFrame([], COUNTS_SCHEMA)
     aggs = {"_rows": F.count(F.lit(1))}
     entries = []
     for i, r in enumerate(rules):
-        t = r.expectation_type
-        kw = r.kwargs
-        mostly = kw.get("mostly")
-        mostly = 1.0 if mostly is None else float(mostly)
+        t, kw = r.expectation_type, r.kwargs
+        mostly = 1.0 if kw.get("mostly") is None else float(kw["mostly"])
+        threshold, type_ok = None, None
         if t in NOT_NULL_TYPES:
             c = _resolve(df, r.column)
             aggs[f"_u{i}"] = F.count_if(F.col(c).isNull())
             ev, un = F.col("_rows"), F.col(f"_u{i}")
-            ok = _mostly_ok(ev, un, mostly)
         elif t == BETWEEN_TYPE:
-            c = _resolve(df, r.column)
-            x = F.col(c)
+            x = F.col(_resolve(df, r.column))
             outside = F.lit(False)
             if kw.get("min_value") is not None:
                 outside = outside | (x < F.lit(kw["min_value"]))
@@ -157,14 +171,13 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
             aggs[f"_e{i}"] = F.count(x)
             aggs[f"_u{i}"] = F.count_if(x.isNotNull() & outside)
             ev, un = F.col(f"_e{i}"), F.col(f"_u{i}")
-            ok = _mostly_ok(ev, un, mostly)
         elif t == OF_TYPE_TYPE:
             c = _resolve(df, r.column)
             ev = un = F.lit(None).cast("bigint")
-            ok = F.lit(_type_matches(df.schema[c].dataType, kw.get("type_")))
+            type_ok = _type_matches(df.schema[c].dataType, kw.get("type_"))
         else:
             ev, un = F.col("_rows"), F.lit(None).cast("bigint")
-            ok = F.col("_rows") > F.lit(kw.get("value", 0))
+            threshold = float(kw.get("value", 0))
         entries.append(F.struct(
             F.lit(r.suite_name).cast("string").alias("suite_name"),
             F.lit(r.rule_no).cast("int").alias("rule_no"),
@@ -172,10 +185,33 @@ def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
             F.lit(r.column).cast("string").alias("column_name"),
             ev.cast("bigint").alias("evaluated"),
             un.cast("bigint").alias("unexpected"),
-            ok.cast("boolean").alias("success"),
+            F.lit(mostly).cast("double").alias("mostly"),
+            F.lit(threshold).cast("double").alias("threshold"),
+            F.lit(type_ok).cast("boolean").alias("type_ok"),
         ))
-    one = df.agg(*[e.alias(k) for k, e in aggs.items()])
-    return one.select(F.inline(F.array(*entries)))
+    return df.agg(*[e.alias(k) for k, e in aggs.items()]).select(F.inline(F.array(*entries)))
+
+
+def finish_report(counts: DataFrame) -> DataFrame:
+    """Report rows from rule counts of one or more parts of a table (summed per rule)."""
+    keys = ["suite_name", "rule_no", "expectation_type", "column_name", "mostly", "threshold", "type_ok"]
+    total = counts.groupBy(*keys).agg(F.sum("evaluated").alias("evaluated"), F.sum("unexpected").alias("unexpected"))
+    ev, un, t = F.col("evaluated"), F.col("unexpected"), F.col("expectation_type")
+    ok = (
+        F.when(t.isin(*NOT_NULL_TYPES, BETWEEN_TYPE), _mostly_ok(ev, un, F.col("mostly")))
+        .when(t == OF_TYPE_TYPE, F.col("type_ok"))
+        .otherwise(ev > F.col("threshold"))
+    )
+    return total.select("suite_name", "rule_no", "expectation_type", "column_name", "evaluated", "unexpected",
+                        ok.cast("boolean").alias("success"))
+
+
+def evaluate_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One report row per rule, from a single aggregation over ``df``."""
+    _check_known(rules)
+    if not rules:
+        return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
+    return finish_report(rule_counts(df, rules))
 
 
 def suite_outcomes(report: DataFrame) -> DataFrame:

@@ -21,16 +21,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import local_day, money_sum, money_to_double
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.joins import new_invoices
-from tillwise.operators.quality import Rule, evaluate_rules
+from tillwise.operators.quality import COUNTS_SCHEMA, Rule, finish_report, rule_counts
 from tillwise.plans.ingest import StagingArea
 from tillwise.schemas import STAGING_COLUMNS
 from tillwise.sources.csv import parse_export_lines
-from tillwise.sources.tables import read_parquet_or_empty
+from tillwise.sources.tables import read_parquet_if_exists, read_parquet_or_empty
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str, output_mode: str = "append"):
@@ -68,18 +69,43 @@ def stream_ingest(landing: DataFrame, staging: StagingArea, checkpoint: str, rul
 
     Each micro-batch is appended to staging as its own folder, then, when
     ``rules`` are given, the whole staging table is validated and the report
-    is written under ``report_root``.  The ingest gate is off.
+    is written under ``report_root`` (see :func:`validate_after_append`).
+    The ingest gate is off.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = ingest_landing_batch(batch, staging, batch_id, tz)
-        staging.append(rows, f"batch-{batch_id:08d}")
+        path = staging.append(rows, f"batch-{batch_id:08d}")
         if rules and report_root:
-            report = evaluate_rules(staging.read(), rules).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            report.write.mode("overwrite").parquet(batch_folder(report_root, batch_id))
+            validate_after_append(staging, path, rules, report_root, batch_id)
 
     return _start(landing, process, checkpoint, available_now, "stream_ingest")
 
 
+def validate_after_append(staging: StagingArea, batch_path: str, rules: list[Rule], report_root: str,
+                          batch_id: int) -> DataFrame:
+    """Validate all of staging after one appended batch, scanning only that batch.
+
+    Every rule is judged on counts that add up over disjoint parts of the
+    table, so the base table is counted once (kept in the sibling folder
+    ``<report_root>-counts``), each appended batch is counted on its own,
+    and the report for batch ``batch_id`` is the sum of the base and of the
+    batches up to it.  The result equals validating the whole table, at the
+    cost of scanning the new rows only.
+    """
+    spark = staging.spark
+    counts_root = f"{report_root}-counts"
+    schema = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    if read_parquet_if_exists(spark, f"{counts_root}/base", schema) is None:
+        (rule_counts(staging.read_base(), rules).withColumn("batch_id", F.lit(-1).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{counts_root}/base"))
+    (rule_counts(staging.read_batch(batch_path), rules).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").parquet(batch_folder(counts_root, batch_id)))
+    parts = read_parquet_or_empty(spark, f"{counts_root}/*", schema).where(F.col("batch_id") <= batch_id)
+    report = finish_report(parts.drop("batch_id")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    report.write.mode("overwrite").parquet(batch_folder(report_root, batch_id))
+    return spark.read.parquet(batch_folder(report_root, batch_id))
+
+
 def stream_daily_revenue(staged_stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = True,
                          tz: str = "UTC") -> StreamingQuery:
     """Keep daily revenue current from a stream of staging lines.
