@@ -407,7 +407,13 @@ def load_run_window_sizes(spark, data_dir):
 
 
 def replay_load_runs(spark, data_dir):
-    """Final fact table after applying every requested load in order to an empty warehouse."""
+    """Final fact table after applying every requested load in order to an empty warehouse.
+
+    The warehouse after any prefix of the log is the same computation over
+    the runs up to it, so a stop and restart part way through the log lands
+    on the same state; dimensions and daily revenue follow from the same
+    replay (:func:`replay_customer_dim`, :func:`replay_daily_revenue`).
+    """
     return runs.replay_facts(staged(spark, data_dir), _resolved_runs(spark, data_dir))
 
 
