@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m tillwise JOB DATA_DIR OUTPUT [--master local[8]]
-    spark-submit -m tillwise JOB DATA_DIR OUTPUT
+    spark-submit --py-files tillwise.zip tillwise/__main__.py JOB DATA_DIR OUTPUT
 
 ``JOB`` is the name of a function in :mod:`tillwise.plans.jobs`;
 ``DATA_DIR`` holds the tables as ``<name>.parquet``.  The quality jobs exit
