@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.decontamination import contaminated
 from tillwise.llm.language_id import identify_languages, learn_languages
+from tillwise.llm.near_duplicates import near_duplicate_classes
+from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import labelled_sample, learn_quality, score_quality
 from tillwise.llm.sharding import shard_groups
+from tillwise.llm.surrogates import replace_personal_data
 from tillwise.llm.vector_search import nearest
 from tillwise.sources.tables import read_table
 
@@ -49,3 +56,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by cosine, to each vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of 4,096-token sequences."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_definition(), end_id=2)
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Text of a tokenizer's file in ``folder`` (default: the environment's ``TOKENIZER_DIR``)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key="corpus")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, and how many documents it is linked to."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, be it with other numbers, names or units."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return contaminated(docs, benchmark).drop("row_key")

@@ -43,3 +43,8 @@ def running_start(df: DataFrame, out: str, amount: Column, key: Column, group: l
     return (dealt.withColumn("_inside", F.coalesce(F.sum("_amount").over(inside), F.lit(0)))
             .join(starts, same).withColumn(out, F.col("_start") + F.col("_inside"))
             .select(*(c for c in df.columns if c != out), out))
+
+
+def row_key() -> Column:
+    """Tells documents apart by ``doc_id`` and ``text``, whichever of them is null or repeated."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("?")), F.coalesce("text", F.lit("\u0000")))
