@@ -26,19 +26,20 @@ def marked_words(text: Column) -> Column:
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME)
     joined = F.regexp_replace(named, r"(?<=\p{N})[.,](?=\p{N})", "")
     counted = F.regexp_replace(joined, r"\p{N}+", f" {NUMBER}$0 ")
-    measured = F.regexp_replace(counted, rf"(?<={NUMBER}\p{{N}}{{1,40}} {{1,3}})(?=(?:{'|'.join(UNITS)})\b|[%$€£])", UNIT)
+    measured = F.regexp_replace(counted, rf"({NUMBER}\p{{N}}+ {{1,3}})(?=(?:{'|'.join(UNITS)})\b|[%$€£])", f"$1{UNIT}")
     return F.filter(F.split(F.lower(measured), rf"[^\p{{L}}\p{{M}}\p{{N}}%$€£{NAME}{NUMBER}{UNIT}]+"), lambda w: w != "")
 
 
 def _template(words: Column) -> Column:
-    slot = lambda w: F.substr(w, F.lit(1), F.lit(1))
-    return F.transform(words, lambda w: F.when(w < "\u0004", slot(w)).otherwise(w))
+    """Hash of each word, or of its mark alone if it fills a slot."""
+    return F.transform(words, lambda w: F.xxhash64(F.when(w < "\u0004", F.substr(w, F.lit(1), F.lit(1))).otherwise(w)))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Hash of each window of ``size`` template words, in order."""
-    last = F.size(words) - size
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.lit(size), F.slice(words, i + 1, size))))
+def _windows(template: Column, size: int) -> Column:
+    """``at``, ``n`` and the hash ``window`` of each run of ``size`` template words, in order."""
+    count = F.greatest(F.size(template) - size + 1, F.lit(0))
+    shifted = F.arrays_zip(*(F.slice(template, k + 1, count) for k in range(size)))
+    return F.transform(shifted, lambda run, i: F.struct(i.cast("int").alias("at"), F.lit(size).alias("n"), F.xxhash64(F.lit(size), run).alias("window")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share: float = 0.5, agreement: float = 0.8,
@@ -54,25 +55,33 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
     benchmark's windows are broadcast up to ``most_broadcast`` of them and
     shuffled beyond.
     """
-    items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct().withColumn("item_words", marked_words(F.col("text")))
-    n = F.least(F.size("item_words"), F.lit(window))
+    items = stored(benchmark.select("item_id", marked_words(F.coalesce("text", F.lit(""))).alias("words")).distinct(), "items")
+    n = F.least(F.size("words"), F.lit(window))
     sizes = sorted(r["n"] for r in items.select(n.alias("n")).where("n > 0").distinct().collect()) or [window]
-    hashed = F.coalesce(*(F.when(n == s, _windows(_template(F.col("item_words")), s)) for s in sizes))
-    wanted = items.select("item_id", "item_words", n.alias("n"), F.posexplode(hashed).alias("place", "window")).select(
-        "item_id", "place", "window", "n", F.slice("item_words", F.col("place") + 1, F.col("n")).alias("item_part"))
-    wanted = wanted.where(F.size(F.filter("item_part", lambda w: w < "\u0004")) * 2 <= F.col("n"))
+    runs = F.coalesce(*(F.when(n == s, _windows(F.col("template"), s)) for s in sizes))
+    wanted = (items.withColumn("template", _template(F.col("words"))).select("item_id", "words", F.explode(runs).alias("run"))
+              .select("item_id", F.col("run.at").alias("place"), "run.window", F.expr("slice(words, run.at + 1, run.n)").alias("item_part")))
+    wanted = wanted.where(F.size(F.filter("item_part", lambda w: w < "\u0004")) * 2 <= F.size("item_part"))
     wanted = stored(wanted.join(wanted.groupBy("item_id").agg(F.count("*").alias("windows")), "item_id"), "windows")
-
-    words = docs.select("doc_id", row_key().alias("row_key"), marked_words(F.col("text")).alias("words"))
-    every = F.flatten(F.array(*(F.coalesce(F.transform(_windows(_template(F.col("words")), s), lambda h, i: F.struct(
-        i.cast("int").alias("at"), h.alias("window"))), F.array().cast("array<struct<at:int,window:bigint>>")) for s in sizes)))
-    spots = words.select("doc_id", "row_key", "words", F.explode(every).alias("spot")).select("doc_id", "row_key", "words", "spot.*")
-    hits = spots.join(F.broadcast(wanted) if wanted.count() <= most_broadcast else wanted, "window")
-    slots = F.filter(F.arrays_zip("item_part", F.slice("words", F.col("at") + 1, F.col("n")).alias("doc_part")), lambda p: p["item_part"] < "\u0004")
+    known = wanted.select("window").distinct()
+
+    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
+    runs = F.flatten(F.array(*(_windows(F.col("template"), s) for s in sizes)))
+    spots = keyed.select("row_key", _template(marked_words(F.col("text"))).alias("template")).select("row_key", F.explode(runs).alias("run"))
+    spots = (spots.select("row_key", "run", F.col("run.window").alias("window"))
+             .join(F.broadcast(known) if wanted.count() <= most_broadcast else known, "window", "left_semi"))
+    found = stored(spots.groupBy("row_key").agg(F.collect_set("run").alias("runs")), "spots")
+
+    # The words of the few documents with a hit; exploding an array of one keeps them from being split again for each run.
+    held = keyed.join(found, "row_key").dropDuplicates(["row_key"]).select(
+        "doc_id", "row_key", "runs", F.explode(F.array(marked_words(F.col("text")))).alias("words"))
+    parts = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["window"].alias("window"), F.slice("words", r["at"] + 1, r["n"]).alias("doc_part")))
+    hits = held.select("doc_id", "row_key", F.inline(parts)).join(wanted, "window")
+    slots = F.filter(F.arrays_zip("item_part", "doc_part"), lambda p: p["item_part"] < "\u0004")
     passages = hits.select("doc_id", "row_key", "item_id", "windows", "place", (F.col("at") - F.col("place")).alias("begin"), slots.alias("slots")).groupBy(
         "doc_id", "row_key", "item_id", "windows", "begin").agg(
         F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    sides = [F.size(F.array_distinct(F.transform("slots", lambda p, k=k: p[k]))) for k in ("item_part", "doc_part")]
+    sides = [F.size(F.array_distinct(F.col(f"slots.{side}"))) for side in ("item_part", "doc_part")]
     agreed = passages.where(F.least(*sides) >= agreement * F.size("slots"))
     return (agreed.groupBy("doc_id", "row_key", "item_id", "windows").agg(
                 F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
