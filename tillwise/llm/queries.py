@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.decontamination import contaminated
 from tillwise.llm.language_id import identify_languages, learn_languages
+from tillwise.llm.main_text import main_text
 from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import labelled_sample, learn_quality, score_quality
@@ -73,6 +74,11 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(read_table(spark, data_dir, "documents"), key="corpus")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document, and how many documents it is linked to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
