@@ -11,6 +11,7 @@ from tillwise.functions.expressions import (
     money,
     money_sum,
     money_to_double,
+    money_total,
     month_key,
     months_between_keys,
     parse_bound,

@@ -13,7 +13,7 @@ which rows meet, which changes with partitioning; a decimal sum is exact and
 therefore identical on every run, every cluster size and every engine.  Each
 line is rounded to ``MONEY_SCALE`` places before it is added (float noise such
 as ``2.5000000000000004`` vanishes), and the total is cast back to double once.
-NaN amounts add nothing.
+NaN amounts add nothing, and an infinite amount makes its total infinite.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Decimal places kept per line when money is summed.  DECIMAL(18, 6) keeps the
-# per-line value in Spark's compact (long-backed) decimal form.
+# Decimal places kept per line when money is summed, and digits of an amount:
+# the widest that still leaves a sum ten more.
 MONEY_SCALE = 6
-MONEY_PRECISION = 18
+MONEY_PRECISION = 28
 
 
 def _col(c: str | Column) -> Column:
@@ -80,12 +80,15 @@ def is_valid_sale(quantity: str | Column = "quantity", price: str | Column = "un
 
 
 def money(amount: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """A double amount as a decimal ready for exact summation; NaN becomes 0."""
+    """A double amount as a decimal ready for exact summation; NaN becomes 0.
+
+    An amount that no decimal can hold is an error, never a missing value.
+    """
     a = _col(amount)
     return (
         F.when(F.isnan(a), F.lit(0.0))
         .otherwise(a)
-        .try_cast(f"decimal({MONEY_PRECISION},{scale})")
+        .cast(f"decimal({MONEY_PRECISION},{scale})")
     )
 
 
@@ -102,6 +105,13 @@ def money_to_double(total: str | Column) -> Column:
     return _col(total).cast("double")
 
 
+def money_total(amount: str | Column) -> Column:
+    """Aggregate: exact sum of a double money column as a double; infinite if an amount is."""
+    a = _col(amount)
+    infinite = F.abs(a) == float("inf")
+    return F.coalesce(F.sum(F.when(infinite, a)), money_to_double(money_sum(F.when(~infinite, a))))
+
+
 def latest_value(value: str | Column, *order: str | Column) -> Column:
     """Aggregate: ``value`` of the row that is greatest by ``order``.
 
@@ -136,7 +146,7 @@ def parse_bound(value: str | Column | _dt.datetime | _dt.date | None) -> Column:
 
     Accepts an ISO instant with offset (``2011-06-01T00:00:00+00:00``), a bare
     date (midnight UTC), or ``yyyy-MM-dd HH:mm[:ss]`` without offset (read as
-    UTC).  Anything else becomes NULL.  Python ``datetime`` values without a
+    UTC).  NULL stays NULL and anything else is an error.  Python ``datetime`` values without a
     zone are taken as UTC.
     """
     if value is None:
@@ -153,7 +163,8 @@ def parse_bound(value: str | Column | _dt.datetime | _dt.date | None) -> Column:
         .when(s.rlike(_DATE_SECONDS), F.concat(F.translate(s, " ", "T"), F.lit("Z")))
         .otherwise(s)
     )
-    return iso.try_cast("timestamp")
+    parsed = iso.try_cast("timestamp")
+    return F.when(s.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unreadable window bound: "), s)).cast("timestamp")).otherwise(parsed)
 
 
 def utc_text(ts: str | Column) -> Column:

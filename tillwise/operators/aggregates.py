@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions import local_day, money_sum, money_to_double, month_key, recency_days
+from tillwise.functions import local_day, money_total, month_key, recency_days
 
 
 def violation_counts(df: DataFrame, key: str = "invoiceno", quantity: str = "quantity",
@@ -40,13 +40,13 @@ def distinct_keys(df: DataFrame, keys: str | list[str]) -> DataFrame:
 
 def daily_revenue(facts: DataFrame, date_col: str = "date", amount_col: str = "amount") -> DataFrame:
     """``sum(amount)`` per day; days without facts have no row, zero days stay."""
-    return facts.groupBy(date_col).agg(money_to_double(money_sum(amount_col)).alias("revenue"))
+    return facts.groupBy(date_col).agg(money_total(amount_col).alias("revenue"))
 
 
 def monthly_revenue(facts: DataFrame, date_col: str = "date", amount_col: str = "amount") -> DataFrame:
     """Revenue and line count per ``yyyymm`` (a NULL date forms one NULL month)."""
     return facts.groupBy(month_key(date_col).alias("yyyymm")).agg(
-        money_to_double(money_sum(amount_col)).alias("revenue"),
+        money_total(amount_col).alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -58,7 +58,7 @@ def merge_rollup(current: DataFrame, delta: DataFrame, keys: list[str], measures
     (or recompute from facts, as the star load does).
     """
     both = current.select(*keys, *measures).unionByName(delta.select(*keys, *measures))
-    return both.groupBy(*keys).agg(*[money_to_double(money_sum(m)).alias(m) for m in measures])
+    return both.groupBy(*keys).agg(*[money_total(m).alias(m) for m in measures])
 
 
 def last_purchase(facts: DataFrame, key: str = "CustomerID", ts: str = "InvoiceDate") -> DataFrame:
@@ -71,7 +71,7 @@ def purchase_frequency(facts: DataFrame, key: str = "CustomerID", invoice: str =
 
 
 def monetary_value(facts: DataFrame, key: str = "CustomerID", amount: str = "amount") -> DataFrame:
-    return facts.groupBy(key).agg(money_to_double(money_sum(amount)).alias("monetary"))
+    return facts.groupBy(key).agg(money_total(amount).alias("monetary"))
 
 
 def rfm_features(facts: DataFrame, as_of: str | _dt.date | Column | None = None, key: str = "CustomerID",
@@ -86,13 +86,13 @@ def rfm_features(facts: DataFrame, as_of: str | _dt.date | Column | None = None,
     agg = facts.groupBy(key).agg(
         F.max("InvoiceDate").alias("_last"),
         F.count_distinct("InvoiceNo").alias("frequency"),
-        money_sum("amount").alias("_monetary"),
+        money_total("amount").alias("monetary"),
     )
     return agg.select(
         F.col(key).alias("CustomerID"),
         recency_days("_last", as_of, tz).alias("recency_days"),
         F.col("frequency"),
-        money_to_double("_monetary").alias("monetary"),
+        F.col("monetary"),
     )
 
 

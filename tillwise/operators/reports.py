@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import (
-    is_valid_sale, latest_value, line_amount, local_day, money_sum, money_to_double, month_key,
+    is_valid_sale, latest_value, line_amount, local_day, money_sum, money_to_double, money_total, month_key,
     months_between_keys, parse_bound,
 )
 from tillwise.operators.dimensions import current_dimension
@@ -38,7 +38,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").cast("bigint").alias("units"),
-            money_to_double(money_sum(_amount())).alias("amount"),
+            money_total(_amount()).alias("amount"),
             F.min("invoicedate").alias("first_time"),
             F.max("invoicedate").alias("last_time"),
             F.count_distinct("customerid").alias("customers"),
@@ -104,7 +104,7 @@ def top_products_by_month(lines: DataFrame, k: int = 10, tz: str = "UTC") -> Dat
     per_code = (
         _valid(lines).where(F.col("invoicedate").isNotNull() & F.col("stockcode").isNotNull())
         .groupBy(month_key(local_day("invoicedate", tz)).alias("yyyymm"), F.col("stockcode").alias("StockCode"))
-        .agg(money_to_double(money_sum(_amount())).alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
+        .agg(money_total(_amount()).alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
     )
     w = Window.partitionBy("yyyymm").orderBy(F.col("revenue").desc(), F.col("StockCode").asc())
     return (

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions import money_sum, money_to_double
+from tillwise.functions import money_total
 from tillwise.operators import aggregates as agg
 from tillwise.operators import approx, landing, reports, runs
 from tillwise.operators import dimensions as dims
@@ -154,7 +154,7 @@ def fact_month_partitions(spark, data_dir):
     back = w.facts(spark)
     return back.groupBy("yyyymm").agg(
         F.count(F.lit(1)).alias("rows"),
-        money_to_double(money_sum("amount")).alias("amount"),
+        money_total("amount").alias("amount"),
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
     )

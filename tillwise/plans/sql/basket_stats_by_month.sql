@@ -1,6 +1,6 @@
 -- Per month of an invoice's earliest time: invoices, mean value and mean lines.
 WITH inv AS (
-    SELECT invoiceno, min(invoicedate) AS first_time, sum(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(18,6)), 0)) AS amount, count(*) AS lines
+    SELECT invoiceno, min(invoicedate) AS first_time, sum(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(28,6)), 0)) AS amount, count(*) AS lines
     FROM staged_lines
     WHERE quantity >= 0 AND unitprice >= 0 AND invoiceno IS NOT NULL
     GROUP BY invoiceno

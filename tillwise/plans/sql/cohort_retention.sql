@@ -1,6 +1,6 @@
 -- Active customers per cohort and months since the cohort month.
 WITH cm AS (
-    SELECT customerid, (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, sum(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(18,6)), 0)) AS amount
+    SELECT customerid, (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, sum(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(28,6)), 0)) AS amount
     FROM staged_lines
     WHERE quantity >= 0 AND unitprice >= 0 AND customerid IS NOT NULL AND invoicedate IS NOT NULL
     GROUP BY 1, 2

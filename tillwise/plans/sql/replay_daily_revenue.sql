@@ -23,7 +23,7 @@ runs AS (
       ON sel.invoiceno IS NOT DISTINCT FROM f.invoiceno AND sel.invoicedate IS NOT DISTINCT FROM f.invoicedate
      AND sel.run_id = f.run_id
 )
-SELECT CAST(invoicedate AT TIME ZONE 'UTC' AS DATE) AS date, CAST(SUM(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(18,6)), 0)) AS DOUBLE) AS revenue
+SELECT CAST(invoicedate AT TIME ZONE 'UTC' AS DATE) AS date, CAST(SUM(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(28,6)), 0)) AS DOUBLE) AS revenue
 FROM lines
 WHERE line_id IN (SELECT line_id FROM kept)
 GROUP BY 1

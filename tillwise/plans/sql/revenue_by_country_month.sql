@@ -5,7 +5,7 @@ WITH dim AS (
           FROM customer_dim) t
     WHERE rn = 1
 )
-SELECT d.customer_country AS country, (year(CAST(s.invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(s.invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, CAST(SUM(coalesce(TRY_CAST(s.quantity * s.unitprice AS DECIMAL(18,6)), 0)) AS DOUBLE) AS revenue,
+SELECT d.customer_country AS country, (year(CAST(s.invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(s.invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, CAST(SUM(coalesce(TRY_CAST(s.quantity * s.unitprice AS DECIMAL(28,6)), 0)) AS DOUBLE) AS revenue,
        count(DISTINCT s.customerid) AS customers
 FROM staged_lines s LEFT JOIN dim d ON s.customerid = d.CustomerID
 WHERE s.quantity >= 0 AND s.unitprice >= 0

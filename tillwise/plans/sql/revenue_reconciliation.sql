@@ -1,6 +1,6 @@
 -- Per month: facts, daily revenue and customer totals agree.
 WITH f AS (
-    SELECT CAST(invoicedate AT TIME ZONE 'UTC' AS DATE) AS date, (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, customerid, coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(18,6)), 0) AS amount
+    SELECT CAST(invoicedate AT TIME ZONE 'UTC' AS DATE) AS date, (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, customerid, coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(28,6)), 0) AS amount
     FROM staged_lines WHERE quantity >= 0 AND unitprice >= 0
 ), fa AS (SELECT yyyymm, CAST(sum(amount) AS DOUBLE) AS fact_amount FROM f GROUP BY yyyymm),
    dr AS (SELECT yyyymm, CAST(sum(rev) AS DOUBLE) AS daily_revenue_total

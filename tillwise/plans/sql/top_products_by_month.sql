@@ -1,6 +1,6 @@
 -- Ten highest-revenue stock codes per month.
 WITH p AS (
-    SELECT (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, stockcode AS StockCode, CAST(SUM(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(18,6)), 0)) AS DOUBLE) AS revenue,
+    SELECT (year(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE)) * 100 + month(CAST(invoicedate AT TIME ZONE 'UTC' AS DATE))) AS yyyymm, stockcode AS StockCode, CAST(SUM(coalesce(TRY_CAST(quantity * unitprice AS DECIMAL(28,6)), 0)) AS DOUBLE) AS revenue,
            CAST(sum(quantity) AS BIGINT) AS units
     FROM staged_lines
     WHERE quantity >= 0 AND unitprice >= 0 AND invoicedate IS NOT NULL AND stockcode IS NOT NULL

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions import local_day, money_sum, money_to_double
+from tillwise.functions import local_day, money_total
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.joins import new_invoices
 from tillwise.operators.quality import COUNTS_SCHEMA, Rule, finish_report, rule_counts
@@ -115,10 +115,10 @@ def stream_daily_revenue(staged_stream: DataFrame, target_root: str, checkpoint:
     count.  Each micro-batch writes the days it changed; the current table
     is the latest value per day (:func:`read_latest_by_key`).
     """
-    totals = fact_sales(staged_stream, tz).groupBy("date").agg(money_sum("amount").alias("_total"))
+    totals = fact_sales(staged_stream, tz).groupBy("date").agg(money_total("amount").alias("revenue"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("date", money_to_double("_total").alias("revenue"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (batch.select("date", "revenue", F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("overwrite").parquet(batch_folder(target_root, batch_id)))
 
     return _start(totals, process, checkpoint, available_now, "stream_daily_revenue", "update")
