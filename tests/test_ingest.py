@@ -2,12 +2,13 @@
 
 import datetime as dt
 import logging
+from pathlib import Path
 
 import pytest
 
 from tests.fixtures import edge_staging
 from tillwise.operators import quality as dq
-from tillwise.plans.ingest import StagingArea, ingest_batch, wait_for_files
+from tillwise.plans.ingest import StagingArea, ingest_batch, ingest_then_validate, wait_for_files
 from tillwise.plans.warehouse import Warehouse, load_star
 from tillwise.schemas import LANDING_LINES
 from tillwise.sources.csv import parse_export_lines
@@ -48,3 +49,30 @@ def test_whole_table_load_warns(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, logger="tillwise.operators.filters"):
         load_star(edge_staging(spark), Warehouse(str(tmp_path / "wh")), "incremental", "2012-01-01", None)
     assert any("whole table" in r.getMessage() for r in caplog.records)
+
+
+def test_a_stopped_append_loses_no_line(spark, tmp_path):
+    area = StagingArea(spark, [], str(tmp_path / "staging"))
+    parsed = _landing(spark, [f"9001,A{i},MUG,2,2011-05-01 10:00:00,2.5,1,UK" for i in range(6)])
+    stopped = ingest_batch(parsed.repartition(3), area, "2012-02-01T00:00:00+00:00").batch_path
+    # A stop midway leaves some of the files and no end mark.
+    written = sorted(Path(stopped).glob("part-*"))
+    written[0].unlink()
+    Path(stopped, "_SUCCESS").unlink()
+    assert area.read().count() == 0
+    ingest_batch(parsed, area, "2012-02-02T00:00:00+00:00")
+    ingest_batch(parsed, area, "2012-02-03T00:00:00+00:00")
+    assert sorted(r.stockcode for r in area.read().collect()) == [f"A{i}" for i in range(6)]
+
+
+def test_ingest_then_validate_reports_or_raises(spark, tmp_path):
+    area = StagingArea(spark, [], str(tmp_path / "staging"))
+    parsed = _landing(spark, ["9001,A1,MUG,2,2011-05-01 10:00:00,2.5,,UK", "9002,A1,MUG,2,2011-05-01 11:00:00,2.5,1,UK"])
+    half = dq.Rule("lines", 1, "expect_column_values_to_not_be_null", {"column": "customerid", "mostly": 0.5})
+    report = ingest_then_validate(parsed, area, [half], "2012-02-01T00:00:00+00:00", probe=lambda: True)
+    assert [(r.evaluated, r.unexpected, r.success) for r in report.collect()] == [(2, 1, True)]
+    every = dq.Rule("lines", 2, "expect_column_values_to_not_be_null", {"column": "customerid"})
+    with pytest.raises(dq.SuiteFailedError) as err:
+        ingest_then_validate(parsed, area, [half, every])
+    assert [(r.rules, r.failed, r.success) for r in dq.suite_outcomes(err.value.report).collect()] == [(2, 1, False)]
+    assert area.read().count() == 2

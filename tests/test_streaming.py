@@ -1,6 +1,7 @@
 """Streams over files the test writes: results equal batch, restarts change nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +10,9 @@ from tests.compare import assert_same_rows
 from tests.fixtures import edge_staging
 from tillwise.operators import aggregates as agg
 from tillwise.operators import dimensions as dims
+from tillwise.operators import quality as dq
 from tillwise.operators.facts import fact_sales
+from tillwise.plans.ingest import StagingArea
 from tillwise.schemas import DAILY_REVENUE, DIM_CUSTOMER, STAGING
 from tillwise.streaming import pipelines as sp
 
@@ -42,3 +45,21 @@ def test_stream_revenue_and_dimension_equal_batch_across_restarts(spark, tmp_pat
     dim = sp.read_latest_by_key(spark, out_dim, T.StructType(DIM_CUSTOMER.fields + [T.StructField("batch_id", T.LongType())]), "CustomerID")
     assert_same_rows([tuple(r) for r in dim.collect()], [tuple(r) for r in dims.batch_dim_customer(lines).collect()])
     assert {r.date for r in rev.collect()} >= {dt.date(2011, 1, 10)}
+
+
+def test_validation_after_each_append_equals_a_full_one(spark, tmp_path):
+    """Also with a stopped write of the totals, a changed threshold and an added rule."""
+    area = StagingArea(spark, [], str(tmp_path / "staging"))
+    reports = str(tmp_path / "reports")
+    price = {"column": "unitprice", "min_value": 0}
+    loose = dq.Rule("lines", 1, dq.BETWEEN_TYPE, price | {"mostly": 0.5})
+    strict = dq.Rule("lines", 1, dq.BETWEEN_TYPE, price | {"mostly": 0.99})
+    keyed = dq.Rule("lines", 2, dq.NOT_NULL_TYPES[0], {"column": "invoiceno"})
+    for batch_id, rules in enumerate([[loose], [loose], [strict], [strict, keyed], [loose], [loose]]):
+        path = area.append(edge_staging(spark), f"batch-{batch_id:08d}")
+        report = sp.validate_after_append(area, path, rules, reports, batch_id).drop("batch_id")
+        full = dq.evaluate_rules(area.read(), rules)
+        assert_same_rows([tuple(r) for r in report.collect()], [tuple(r) for r in full.collect()])
+        if batch_id in (0, 4):
+            for mark in Path(f"{reports}-counts").glob(f"*/batch-{batch_id:08d}/*"):
+                mark.unlink()

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -192,10 +193,16 @@ def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df.agg(*[e.alias(k) for k, e in aggs.items()]).select(F.inline(F.array(*entries)))
 
 
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Rule counts of several parts of a table summed per rule."""
+    sums = [F.sum(c).alias(c) for c in ("evaluated", "unexpected")]
+    keys = [c for c in COUNTS_SCHEMA.names if c not in ("evaluated", "unexpected")]
+    return counts.groupBy(*keys).agg(*sums).select(*COUNTS_SCHEMA.names)
+
+
 def finish_report(counts: DataFrame) -> DataFrame:
     """Report rows from rule counts of one or more parts of a table (summed per rule)."""
-    keys = ["suite_name", "rule_no", "expectation_type", "column_name", "mostly", "threshold", "type_ok"]
-    total = counts.groupBy(*keys).agg(F.sum("evaluated").alias("evaluated"), F.sum("unexpected").alias("unexpected"))
+    total = add_counts(counts)
     ev, un, t = F.col("evaluated"), F.col("unexpected"), F.col("expectation_type")
     ok = (
         F.when(t.isin(*NOT_NULL_TYPES, BETWEEN_TYPE), _mostly_ok(ev, un, F.col("mostly")))
@@ -250,10 +257,13 @@ def column_profile(df: DataFrame, exact_distinct: bool = True, rsd: float = 0.01
 
     Numbers print in Spark's decimal form (NaN sorts above every number),
     timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` UTC, strings as stored.
-    All columns are profiled by one aggregation.  Exact distinct counts
-    shuffle every column's distinct values; ``exact_distinct=False`` uses
-    HyperLogLog++ estimates (relative error ``rsd``) merged map-side.
+    Exact distinct counts shuffle every column's distinct values, so each
+    column has its own aggregation, which scans that column only;
+    ``exact_distinct=False`` profiles all columns in one, with HyperLogLog++
+    estimates (relative error ``rsd``) merged map-side.
     """
+    if exact_distinct and len(df.columns) > 1:
+        return reduce(DataFrame.unionByName, (column_profile(df.select(c)) for c in df.columns))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     entries = []
     for i, f in enumerate(df.schema.fields):

@@ -53,6 +53,19 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write has ended, by the ``_SUCCESS`` file that Spark adds last."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def read_finished(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """All finished Parquet folders matching ``pattern``; what a stopped write left behind is not read."""
+    folders = finished_folders(spark, pattern)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_union(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     """Union of several Parquet locations under one schema, skipping missing ones."""
     frames = [read_parquet_or_empty(spark, p, schema) for p in paths]

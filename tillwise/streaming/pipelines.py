@@ -19,19 +19,22 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import local_day, money_total
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.joins import new_invoices
-from tillwise.operators.quality import COUNTS_SCHEMA, Rule, finish_report, rule_counts
+from tillwise.operators.quality import COUNTS_SCHEMA, Rule, add_counts, finish_report, rule_counts
 from tillwise.plans.ingest import StagingArea
 from tillwise.schemas import STAGING_COLUMNS
 from tillwise.sources.csv import parse_export_lines
-from tillwise.sources.tables import read_parquet_if_exists, read_parquet_or_empty
+from tillwise.sources.tables import finished_folders, read_finished, read_parquet_or_empty
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str, output_mode: str = "append"):
@@ -86,22 +89,25 @@ def validate_after_append(staging: StagingArea, batch_path: str, rules: list[Rul
     """Validate all of staging after one appended batch, scanning only that batch.
 
     Every rule is judged on counts that add up over disjoint parts of the
-    table, so the base table is counted once (kept in the sibling folder
-    ``<report_root>-counts``), each appended batch is counted on its own,
-    and the report for batch ``batch_id`` is the sum of the base and of the
-    batches up to it.  The result equals validating the whole table, at the
-    cost of scanning the new rows only.
+    table.  The totals after each batch are kept in the sibling folder
+    ``<report_root>-counts``, under a name made from the rules, and the next
+    batch adds its own counts to them.  Without finished totals of the same
+    rules for the batch before (the first batch, changed rules, a stopped
+    write) the whole table is counted.  The result equals validating the
+    whole table, as long as only this stream appends to it.
     """
     spark = staging.spark
-    counts_root = f"{report_root}-counts"
-    schema = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    if read_parquet_if_exists(spark, f"{counts_root}/base", schema) is None:
-        (rule_counts(staging.read_base(), rules).withColumn("batch_id", F.lit(-1).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{counts_root}/base"))
-    (rule_counts(staging.read_batch(batch_path), rules).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").parquet(batch_folder(counts_root, batch_id)))
-    parts = read_parquet_or_empty(spark, f"{counts_root}/*", schema).where(F.col("batch_id") <= batch_id)
-    report = finish_report(parts.drop("batch_id")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rules_name = hashlib.sha256(json.dumps([asdict(r) for r in rules], sort_keys=True).encode()).hexdigest()[:16]
+    totals_root = f"{report_root}-counts/{rules_name}"
+    before = finished_folders(spark, batch_folder(totals_root, batch_id - 1))
+    if before:
+        counts = read_parquet_or_empty(spark, before[0], COUNTS_SCHEMA).unionByName(
+            rule_counts(staging.read_batch(batch_path), rules))
+    else:
+        counts = rule_counts(staging.read(), rules)
+    add_counts(counts).write.mode("overwrite").parquet(batch_folder(totals_root, batch_id))
+    totals = read_parquet_or_empty(spark, batch_folder(totals_root, batch_id), COUNTS_SCHEMA)
+    report = finish_report(totals).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     report.write.mode("overwrite").parquet(batch_folder(report_root, batch_id))
     return spark.read.parquet(batch_folder(report_root, batch_id))
 
@@ -166,7 +172,7 @@ def stream_landing_file_stats(landing: DataFrame, target_root: str, checkpoint:
 
 def read_latest_by_key(spark: SparkSession, root: str, schema, key: str) -> DataFrame:
     """Current table of an upserted stream output: per key, the row of the latest micro-batch."""
-    rows = read_parquet_or_empty(spark, f"{root}/*", schema)
+    rows = read_finished(spark, f"{root}/*", schema)
     value_cols = [c for c in rows.columns if c not in (key, "batch_id")]
     best = F.max(F.struct("batch_id", *value_cols))
     return rows.groupBy(key).agg(best.alias("_b")).select(key, *[F.col(f"_b.{c}").alias(c) for c in value_cols])
