@@ -42,7 +42,8 @@ class WordCache:
         self.tokenizer, self.most, self.ids = Tokenizer.from_str(definition), most, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # One at a time: a batch call starts threads of its own, and Spark's tasks already fill the cores.
+        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
 
     def __call__(self, text: str) -> bytes:
         if _WHOLE.search(text):
