@@ -2,9 +2,11 @@
 
 Each text's MinHash values are dealt to trees, and texts whose values agree on a
 tree's prefix meet in a bucket.  The prefix is as long as the target recall
-allows.  In a bucket every text is compared with one leader only, loosely, which
-gathers possible partners into clouds without writing out pairs.  Inside a cloud
-all pairs are then compared exactly, in tiles of bounded size.
+allows.  In a bucket every text is compared with one leader first, loosely, which
+gathers possible partners into clouds without writing out pairs.  Texts so far
+from the leader that it may miss a partner of theirs are compared with each
+other.  Inside a cloud all pairs are then compared exactly.  Both comparisons of
+all pairs run in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
@@ -21,6 +24,8 @@ from tillwise.llm.storage import row_key, stored
 from tillwise.llm.text_arrays import add_from_texts, chunks, mix, word_hashes
 
 TILE = 2000
+#: How far under the threshold an estimated similarity still counts: for a pair itself, and for a text and its bucket's leader.
+NOISE, LOOSE = 0.1, 0.3
 
 
 def prefix_length(threshold: float, trees: int, recall: float, longest: int = 16) -> int:
@@ -100,6 +105,54 @@ def components(edges: DataFrame) -> DataFrame:
     return nodes
 
 
+def tiles(members: DataFrame) -> DataFrame:
+    """``members`` (``node``, ``cloud``) dealt to tiles so that any two of a cloud meet in one; small clouds share a tile.
+
+    A tile is what has equal ``alone``, ``bin``, ``i`` and ``j``.
+    """
+    counted = members.groupBy("cloud").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
+    bins = max(1, members.count() // TILE)
+    alone = F.col("blocks") == 1
+    return (members.join(counted, "cloud").withColumn("block", F.when(alone, 0).otherwise(F.pmod(F.xxhash64("node"), "blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("node", "cloud", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    F.when(alone, F.pmod(F.xxhash64("cloud"), F.lit(bins))).otherwise(F.col("cloud")).alias("bin"), alone.alias("alone")))
+
+
+def _labels(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places the smallest that the links ``a``, ``b`` (in both directions) lead to."""
+    label = np.arange(size)
+    while True:
+        new = label.copy()
+        np.minimum.at(new, a, label[b])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _resemble(least: float):
+    def resemble(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between the texts of a tile that share a bucket and whose estimated similarity is at least ``least``."""
+        rows = rows.sort_values(["cloud", "block"], ignore_index=True)
+        signs = np.frombuffer(b"".join(rows["mins"]), np.uint8).reshape(len(rows), -1)
+        cloud, first = rows["cloud"].to_numpy(), np.arange(1, len(rows) + 1)
+        if rows["i"].iloc[0] != rows["j"].iloc[0]:
+            first = np.maximum(first, np.searchsorted(rows["block"], rows["j"].iloc[0]))
+        left, right = [], []
+        for i, (begin, end) in enumerate(zip(first, np.searchsorted(cloud, cloud, "right"), strict=True)):
+            if begin < end:
+                near = begin + np.flatnonzero((signs[begin:end] == signs[i]).mean(axis=1) >= least)
+                left.append(np.full(len(near), i))
+                right.append(near)
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (left, right))
+        node = rows["node"].to_numpy()
+        found = pd.DataFrame({"a": node, "b": node[_labels(np.r_[a, b], np.r_[b, a], len(rows))]})
+        return found[found["a"] != found["b"]]
+
+    return resemble
+
+
 def _compare(threshold: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Exact links between all texts of a tile, counted with an inverted list of shingles for each cloud."""
@@ -125,14 +178,7 @@ def _compare(threshold: float):
             links[i] = copies[partners].sum()
             left.append(np.full(len(partners), i))
             right.append(partners)
-        a, b, label = np.concatenate(left), np.concatenate(right), np.arange(len(sets))
-        while True:
-            new = label.copy()
-            np.minimum.at(new, a, label[b])
-            new = new[new]
-            if (new == label).all():
-                break
-            label = new
+        label = _labels(np.concatenate(left), np.concatenate(right), len(sets))
         return pd.DataFrame({"node": rows["node"], "root": rows["node"].to_numpy()[label], "links": links})
 
     return compare
@@ -155,29 +201,27 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     leaders = buckets.groupBy("key").agg(
         F.min(F.struct(F.xxhash64("key", "node").alias("h"), "node"))["node"].alias("leader"), F.min("node").alias("low"), F.max("node").alias("high"))
     led = leaders.where("low <> high").select("key", "leader")
-    pairs = stored(buckets.join(led, "key").where("node <> leader").select("node", "leader").distinct(), "pairs")
+    pairs = stored(buckets.join(led, "key").where("node <> leader").groupBy("node", "leader").agg(F.collect_set("key").alias("keys")), "pairs")
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     signs = stored(rows.select("node", "mins", "shingles").join(needed, "node", "left_semi").groupBy("node").agg(
         F.first("mins").alias("mins"), F.first("shingles").alias("shingles")), "signs")
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("mins", "others"))
-                yield batch.loc[(a == b).mean(axis=1) >= threshold - 0.3, ["a", "b"]]
-
-    loose = (pairs.join(signs.select("node", "mins"), "node").withColumnRenamed("node", "a")
-             .join(signs.select(F.col("node").alias("leader"), F.col("mins").alias("others")), "leader").withColumnRenamed("leader", "b")
-             .mapInPandas(similar, "a long, b long"))
-    clouds = components(loose)
-    counted = clouds.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
-    bins = max(1, clouds.count() // TILE)
-    alone = F.col("blocks") == 1
-    tiles = (clouds.join(counted, "root").withColumn("block", F.when(alone, 0).otherwise(F.pmod(F.xxhash64("node"), "blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select("node", F.col("root").alias("cloud"), "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                     F.when(alone, F.pmod(F.xxhash64("root"), F.lit(bins))).otherwise(F.col("root")).alias("bin"), alone.alias("alone")))
-    linked = stored(tiles.join(nodes.select("node", "copies"), "node").join(signs.select("node", "shingles"), "node")
+                a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("mins", "others"))
+                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["keys"], pa.array((a == b).mean(axis=1))], ["a", "b", "keys", "similar"])
+
+    led = stored(pairs.join(signs.select("node", "mins"), "node").withColumnRenamed("node", "a")
+                 .join(signs.select(F.col("node").alias("leader"), F.col("mins").alias("others")), "leader").withColumnRenamed("leader", "b")
+                 .mapInArrow(estimate, "a long, b long, keys array<long>, similar double"), "led")
+    # Estimated distances obey the triangle inequality: a text this near to its leader has all its partners in the leader's cloud.
+    far = led.where(F.col("similar") < 1 - (LOOSE - NOISE)).select(F.col("a").alias("node"), F.explode("keys").alias("cloud"))
+    several = far.groupBy("cloud").agg(F.count("*").alias("n")).where("n > 1").select("cloud")
+    missed = (tiles(stored(far.join(several, "cloud"), "far")).join(signs.select("node", "mins"), "node")
+              .groupBy("alone", "bin", "i", "j").applyInPandas(_resemble(threshold - NOISE), "a long, b long"))
+    clouds = components(led.where(F.col("similar") >= threshold - LOOSE).select("a", "b").unionByName(missed))
+    linked = stored(tiles(clouds.withColumnRenamed("root", "cloud")).join(nodes.select("node", "copies"), "node").join(signs.select("node", "shingles"), "node")
                     .groupBy("alone", "bin", "i", "j").applyInPandas(_compare(threshold), "node long, root long, links long"), "linked")
     roots = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     known = (nodes.join(roots, "node", "left").join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
