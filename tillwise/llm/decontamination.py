@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are hash-joined with those of the benchmark, and the
-values in the slots must then correspond one to one.  Spark SQL functions only.
+values in the slots must then correspond one to one.  Windows of the plain words
+are joined too, for passages that are mostly slots or stand in other case.
+Spark SQL functions only.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.when(w < "\u0004", F.substr(w, F.lit(1), F.lit(1))).otherwise(w)))
 
 
+def _plain(words: Column) -> Column:
+    """The words without the marks of slots."""
+    return F.transform(words, lambda w: F.when(w < "\u0004", F.substr(w, F.lit(2))).otherwise(w))
+
+
 def _windows(template: Column, size: int) -> Column:
     """``at``, ``n`` and the hash ``window`` of each run of ``size`` template words, in order."""
     count = F.greatest(F.size(template) - size + 1, F.lit(0))
@@ -50,8 +57,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
     item_id, matched`` (the share found) and ``changed`` (some slot has another
     value than the item's).  Where the passage stands, at least ``agreement`` of
     the slot values must correspond one to one.  An item shorter than a window is
-    one window of its own length; windows that are mostly slots say too little
-    and are left out.  Null texts hold nothing and equal rows count as one.  The
+    one window of its own length.  Windows that are mostly slots say too little
+    and count only with their exact words: an item is also held if ``share`` of
+    all its windows stand there word for word, in any case of letters.  Null texts hold nothing and equal rows count as one.  The
     benchmark's windows are broadcast up to ``most_broadcast`` of them and
     shuffled beyond.
     """
@@ -59,15 +67,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
     n = F.least(F.size("words"), F.lit(window))
     sizes = sorted(r["n"] for r in items.select(n.alias("n")).where("n > 0").distinct().collect()) or [window]
     runs = F.coalesce(*(F.when(n == s, _windows(F.col("template"), s)) for s in sizes))
-    wanted = (items.withColumn("template", _template(F.col("words"))).select("item_id", "words", F.explode(runs).alias("run"))
-              .select("item_id", F.col("run.at").alias("place"), "run.window", F.expr("slice(words, run.at + 1, run.n)").alias("item_part")))
-    wanted = wanted.where(F.size(F.filter("item_part", lambda w: w < "\u0004")) * 2 <= F.size("item_part"))
-    wanted = stored(wanted.join(wanted.groupBy("item_id").agg(F.count("*").alias("windows")), "item_id"), "windows")
+    kinds = F.array(*(F.struct(F.lit(exact).alias("exact"), _template(w).alias("template")) for exact, w in ((False, F.col("words")), (True, _plain(F.col("words"))))))
+    wanted = (items.select("item_id", "words", F.inline(kinds)).select("item_id", "exact", "words", F.explode(runs).alias("run"))
+              .select("item_id", "exact", F.col("run.at").alias("place"), "run.window", F.expr("slice(words, run.at + 1, run.n)").alias("item_part")))
+    wanted = wanted.where(F.col("exact") | (F.size(F.filter("item_part", lambda w: w < "\u0004")) * 2 <= F.size("item_part")))
+    wanted = stored(wanted.join(wanted.groupBy("item_id", "exact").agg(F.count("*").alias("windows")), ["item_id", "exact"]), "windows")
     known = wanted.select("window").distinct()
 
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
-    runs = F.flatten(F.array(*(_windows(F.col("template"), s) for s in sizes)))
-    spots = keyed.select("row_key", _template(marked_words(F.col("text"))).alias("template")).select("row_key", F.explode(runs).alias("run"))
+    runs = F.flatten(F.array(*(_windows(F.col(c), s) for s in sizes for c in ("template", "exact"))))
+    spots = keyed.select("row_key", marked_words(F.col("text")).alias("words")).select(
+        "row_key", _template(F.col("words")).alias("template"), _template(_plain(F.col("words"))).alias("exact")).select("row_key", F.explode(runs).alias("run"))
     spots = (spots.select("row_key", "run", F.col("run.window").alias("window"))
              .join(F.broadcast(known) if wanted.count() <= most_broadcast else known, "window", "left_semi"))
     found = stored(spots.groupBy("row_key").agg(F.collect_set("run").alias("runs")), "spots")
@@ -77,14 +87,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
         "doc_id", "row_key", "runs", F.explode(F.array(marked_words(F.col("text")))).alias("words"))
     parts = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["window"].alias("window"), F.slice("words", r["at"] + 1, r["n"]).alias("doc_part")))
     hits = held.select("doc_id", "row_key", F.inline(parts)).join(wanted, "window")
-    slots = F.filter(F.arrays_zip("item_part", "doc_part"), lambda p: p["item_part"] < "\u0004")
-    passages = hits.select("doc_id", "row_key", "item_id", "windows", "place", (F.col("at") - F.col("place")).alias("begin"), slots.alias("slots")).groupBy(
-        "doc_id", "row_key", "item_id", "windows", "begin").agg(
+    pairs = F.zip_with(_plain(F.col("item_part")), _plain(F.col("doc_part")), lambda a, b: F.struct(a.alias("item_part"), b.alias("doc_part")))
+    slots = F.filter(pairs, lambda p, i: F.get("item_part", i) < "\u0004")
+    passages = hits.select("doc_id", "row_key", "item_id", "exact", "windows", "place", (F.col("at") - F.col("place")).alias("begin"), slots.alias("slots")).groupBy(
+        "doc_id", "row_key", "item_id", "exact", "windows", "begin").agg(
         F.collect_set("place").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     sides = [F.size(F.array_distinct(F.col(f"slots.{side}"))) for side in ("item_part", "doc_part")]
     agreed = passages.where(F.least(*sides) >= agreement * F.size("slots"))
-    return (agreed.groupBy("doc_id", "row_key", "item_id", "windows").agg(
+    return (agreed.groupBy("doc_id", "row_key", "item_id", "exact", "windows").agg(
                 F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
                 F.max(F.exists("slots", lambda p: p["item_part"] != p["doc_part"])).alias("changed"))
             .withColumn("matched", F.col("found") / F.col("windows")).where(F.col("matched") >= share)
-            .select("doc_id", "row_key", "item_id", "matched", "changed"))
+            .groupBy("doc_id", "row_key", "item_id").agg(F.max("matched").alias("matched"), F.max("changed").alias("changed")))
