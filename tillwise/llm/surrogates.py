@@ -14,10 +14,10 @@ from tillwise.llm.storage import stored
 
 #: What is looked for, by kind; where two could start at one place the first wins.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]{1,10000}-----END [A-Z ]*PRIVATE KEY-----",
+    "private_key": r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----",
     "email": r"\b[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}\b",
-    "secret": r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,512}",
-    "access_key": r"\b(?:AKIA|ASIA|ghp_|gho_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,128}\b",
+    "secret": r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}+",
+    "access_key": r"\b(?:AKIA|ASIA|ghp_|gho_|sk-|xox[bp]-)[0-9A-Za-z_-]{16,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?\b",
     "ipv6": r"\b(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}\b",
     "ipv4": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b(?!\.\d)",
@@ -27,6 +27,8 @@ PATTERNS = {
     "name": r"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Г-н|Г-жа|Κος|Κα)\b\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Start of a key block; an encrypted one also names its cipher.
+KEY_HEADER = r"^(-----BEGIN [A-Z ]*-----(?:\s*Proc-Type: [\dA-Z,]+\s+DEK-Info: [\w-]+,)?)"
 FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Г-жа|Κα)\b"
 
 #: Given names by gender and script, and the letters of each script.
@@ -54,15 +56,18 @@ def _scrambled(text: Column, seed: Column) -> Column:
     """Every letter and digit replaced by another of its script and case; all else stays.  Hexadecimal stays so."""
     hexadecimal = text.rlike(r"^(?=.*\d)[\da-fA-F:]+\W?$")
 
-    def other(i: Column) -> Column:
-        old = F.substr(text, i, F.lit(1))
+    def other(old: Column, place: Column, seed: Column, hexadecimal: Column) -> Column:
+        i = place + 1
         letter = lambda script: F.substr(F.lit(LETTERS[script]), F.when(hexadecimal, _draw(seed, i, 6)).otherwise(
             _draw(seed, i, len(LETTERS[script]))) + 1, F.lit(1))
         new = F.when(old.rlike(r"\p{IsCyrillic}"), letter("cyrillic")).when(old.rlike(r"\p{IsGreek}"), letter("greek")).otherwise(letter("latin"))
         return F.when(old.rlike(r"\p{Nd}"), _draw(seed, i, 10).cast("string")).when(
             old.rlike(r"\p{L}"), F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)).otherwise(old)
 
-    return F.when(F.length(text) > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.length(text)), other), "")).otherwise("")
+    # An array of one keeps the seed from being computed again for each character.
+    once = F.array(F.struct(seed.alias("seed"), hexadecimal.alias("hexadecimal")))
+    new = F.transform(once, lambda o: F.array_join(F.transform(F.split(text, ""), lambda old, i: other(old, i, o["seed"], o["hexadecimal"])), ""))
+    return F.when(F.length(text) > 0, new[0]).otherwise("")
 
 
 def _luhn(number: Column) -> Column:
@@ -87,8 +92,8 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     title, surname = kept(r"^(\S+ )"), F.regexp_extract(value, r"^\S+ (?:\S+ )?(\S+)$", 1)
     first = F.when(F.size(F.split(value, " ")) > 2, F.concat(F.when(
         value.rlike(FEMALE_TITLE), given(FEMALE)).otherwise(given(MALE)), F.lit(" "))).otherwise("")
-    return (F.when(kind == "private_key", F.concat(kept(r"^(-----BEGIN [A-Z ]*-----)"), _scrambled(
-                F.regexp_extract(value, r"KEY-----([^-]*)-----END", 1), seed), kept(r"(-----END [A-Z ]*-----)$")))
+    return (F.when(kind == "private_key", F.concat(kept(KEY_HEADER), _scrambled(F.regexp_extract(
+                F.substr(value, F.length(kept(KEY_HEADER)) + 1), r"^([\s\S]*)-----END", 1), seed), kept(r"(-----END [A-Z ]*-----)$")))
             .when(kind == "email", F.concat(_scrambled(kept(r"^(.*)\.\p{L}+$"), seed), kept(r"(\.\p{L}+)$")))
             .when(kind == "secret", after(r"^([^=:]*[=:]\s*[\"']?)"))
             .when(kind == "access_key", after(r"^(AKIA|ASIA|gh[po]_|sk-|xox[bp]-)"))
