@@ -1,4 +1,4 @@
-"""Near-duplicate classes: a Jaccard join of word n-grams through a MinHash LSH forest.
+"""Near-duplicate classes: a Jaccard join of word n-grams through banded MinHash LSH.
 
 Each text's MinHash values are dealt to trees, and texts whose values agree on a
 tree's prefix meet in a bucket.  The prefix is as long as the target recall
