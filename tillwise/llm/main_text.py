@@ -10,7 +10,6 @@ the cluster.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +25,9 @@ from tillwise.llm.text_arrays import add_from_texts
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 BOILERPLATE = frozenset("head nav footer aside form script style noscript template button select textarea svg iframe object dialog menu".split())
-#: Words in a class, id or role that mark an element as no part of the main text.
+#: Elements that can stand in a head; any other ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
+#: Whole names in a class, id or role that mark an element as no part of the main text.
 MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal nav navbar "
                   "navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
 
@@ -36,22 +37,32 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.counts: dict[str, int] = {}
         self.hidden = self.inside = 0
-        self.parts: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        #: Numbers of the open elements with a marking name, and of those found to hold an article, which stay.
+        self.marked: list[int] = []
+        self.kept: set[int] = set()
+        self.marks = 0
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
 
     def end_block(self) -> None:
         if self.parts:
-            if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((text, self.inside > 0))
+            self.blocks.append((self.parts, self.inside > 0))
             self.parts = []
 
+    def texts(self) -> list[tuple[str, bool]]:
+        """Text of each block without what marked elements hold."""
+        found = ((" ".join("".join(t for t, marked in parts if self.kept.issuperset(marked)).split()), inside) for parts, inside in self.blocks)
+        return [(text, inside) for text, inside in found if text]
+
     def leave(self, tag: str) -> None:
         """Close the innermost ``tag`` and all that was opened inside it."""
         while self.counts.get(tag):
-            name, hidden, article = self.open.pop()
+            name, hidden, article, marked = self.open.pop()
+            if marked:
+                self.marked.pop()
             self.counts[name] -= 1
             self.hidden -= hidden
             self.inside -= article
@@ -59,18 +70,27 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open and self.open[-1][0] == "head" and tag not in HEAD):
+            self.leave("head")
         if tag not in INLINE and tag != "br":
             self.end_block()
             self.leave("p")
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
         if tag in VOID:
             return
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
         article = tag in ("article", "main")
-        hidden = (tag in BOILERPLATE or (tag == "header" and not self.inside) or any(k == "hidden" for k, _ in attrs)
-                  or (tag not in ("html", "body") and not words.isdisjoint(MARKS)))
-        self.open.append((tag, hidden, article))
+        hidden = (tag in BOILERPLATE or (tag == "header" and not self.inside) or any(k == "hidden" for k, _ in attrs))
+        # An article inside another is a comment on it or the like, so only there a name can hide it.
+        main = article and not self.counts.get("article")
+        marked = tag not in ("html", "body") and not main and not words.isdisjoint(MARKS)
+        if main:
+            self.kept.update(self.marked)
+        if marked:
+            self.marks += 1
+            self.marked.append(self.marks)
+        self.open.append((tag, hidden, article, marked))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         self.hidden += hidden
         self.inside += article
@@ -81,8 +101,10 @@ class _Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.leave("head")
         if not self.hidden:
-            self.parts.append(data)
+            self.parts.append((data, tuple(self.marked)))
 
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
@@ -91,8 +113,9 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    article = [text for text, inside in parser.blocks if inside]
-    return (article, True) if article else ([text for text, _ in parser.blocks], False)
+    blocks = parser.texts()
+    article = [text for text, inside in blocks if inside]
+    return (article, True) if article else ([text for text, _ in blocks], False)
 
 
 def prefixes(blocks: list[str], depth: int) -> list[tuple[int, int, int]]:
