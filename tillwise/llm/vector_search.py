@@ -164,11 +164,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
                 for row, cells in zip(visited, some["cells"], strict=True):
                     row[cells] = True
                 near = np.where(visited[:, cell], _unit(some["v"]) @ units.T, -2)
-                best = np.argpartition(-near, min(k + 8, len(x)) - 1, axis=1)[:, : k + 8]
-                for h, a, at, kept in zip(some["h"], some["v"], best, np.take_along_axis(near, best, axis=1) > -2, strict=True):
-                    at = at[kept]
+                # All that may tie with the k + 1-th best, less a margin for rounding; the exact score and the smallest key then decide.
+                place = max(0, len(x) - k - 1)
+                least = np.maximum(np.partition(near, place, axis=1)[:, place] - 1e-9, -1.5)
+                for h, a, row, low in zip(some["h"], some["v"], near, least, strict=True):
+                    at = np.flatnonzero(row >= low)
                     exact = (x[at] * a).sum(axis=1) / (norms[at] * np.sqrt((a * a).sum()))
-                    out += [(h, -s, keys[i]) for i, s in zip(at, exact, strict=True)]
+                    best = np.lexsort(([keys[i][0] for i in at], -exact))[: k + 1]
+                    out += [(h, -exact[i], keys[at[i]]) for i in best]
         return pd.DataFrame(out, columns=["h", "far", "ids"])
 
     visits = wanted.mapInPandas(visit, "h string, v array<double>, cells array<long>, block long, section long")
