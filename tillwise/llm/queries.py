@@ -8,13 +8,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.conversation_trie import conversation_trie
 from tillwise.llm.decontamination import contaminated
 from tillwise.llm.language_id import identify_languages, learn_languages
+from tillwise.llm.lexical_search import best_documents
 from tillwise.llm.main_text import main_text
 from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import labelled_sample, learn_quality, score_quality
 from tillwise.llm.sharding import shard_groups
+from tillwise.llm.simhash_groups import simhash_components
 from tillwise.llm.surrogates import replace_personal_data
 from tillwise.llm.vector_search import nearest
 from tillwise.sources.tables import read_table
@@ -88,3 +91,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, be it with other numbers, names or units."""
     docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return contaminated(docs, benchmark).drop("row_key")
+
+
+def shared_conversation_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of conversations, each rebuilt on the first of its group of five.
+
+    How many turns it takes from that one, up to eight, follows from its ``conv_id``.
+    """
+    base = F.col("conv_id") - F.pmod("conv_id", F.lit(5))
+    return conversation_trie(read_table(spark, data_dir, "conversations"), base, F.crc32(F.col("conv_id").cast("string")) % 9, longest_head=8)
+
+
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group that fingerprints up to two bits apart join it to."""
+    return simhash_components(read_table(spark, data_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    docs, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return best_documents(docs, benchmark, k=20)

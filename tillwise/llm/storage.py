@@ -45,6 +45,19 @@ def running_start(df: DataFrame, out: str, amount: Column, key: Column, group: l
             .select(*(c for c in df.columns if c != out), out))
 
 
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, whose column ``size`` (dropped) says how many rows each of its keys meets.
+
+    Keys that meet over a ten-thousandth of all rows are broadcast, so no task
+    gets all rows of a hot key; there can be at most ten thousand of them.
+    ``keys`` must not be null.
+    """
+    total = table.agg(F.sum(size)).first()[0] or 0
+    hot = F.col(size) * 10_000 > total
+    common, others = F.broadcast(table.where(hot).drop(size)), table.where(~hot).drop(size)
+    return rows.join(common, keys).unionByName(rows.join(common.select(keys), keys, "left_anti").join(others, keys))
+
+
 def row_key() -> Column:
     """Tells documents apart by ``doc_id`` and ``text``, whichever of them is null or repeated."""
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("?")), F.coalesce("text", F.lit("\u0000")))

@@ -92,6 +92,20 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[end] - sums[begin]) * down[begin]), np.searchsorted(begin, starts)
 
 
+def words_in_pieces(data: bytes, table: bytes, size: int = CHUNK_CHARS) -> Iterator[list[bytes]]:
+    """Words of a UTF-8 text in order, in lists from about ``size`` bytes each.
+
+    ``table`` translates the bytes first and makes every separator a space.
+    """
+    rest = b""
+    for begin in range(0, len(data), size):
+        whole, gap, tail = data[begin : begin + size].translate(table).rpartition(b" ")
+        if gap:
+            yield (rest + whole).split()
+        rest = tail if gap else rest + tail
+    yield rest.split()
+
+
 def add_from_texts(rows: DataFrame, added: dict[str, DataType], compute: Callable[[list[str | None]], Sequence]) -> DataFrame:
     """Add columns computed from a batch of whole texts (column ``text``) at a time.
 
