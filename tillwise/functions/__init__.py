@@ -9,6 +9,7 @@ from tillwise.functions.expressions import (
     line_amount,
     local_day,
     money,
+    money_merge,
     money_sum,
     money_to_double,
     money_total,

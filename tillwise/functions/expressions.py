@@ -93,23 +93,32 @@ def money(amount: str | Column, scale: int = MONEY_SCALE) -> Column:
 
 
 def money_sum(amount: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """Exact, order-independent sum of a double money column, still decimal.
+    """Exact, order-independent sum of a double money column, ready for further sums.
 
-    Keep the result decimal while it feeds further sums; finish with
-    :func:`money_to_double`.
+    The result is a struct: infinite amounts are added beside the finite ones,
+    which no decimal could hold.  Add several with :func:`money_merge` and finish
+    with :func:`money_to_double`.
     """
-    return F.sum(money(amount, scale))
+    a = _col(amount)
+    infinite = F.abs(a) == float("inf")
+    return F.struct(F.sum(money(F.when(~infinite, a), scale)).alias("finite"), F.sum(F.when(infinite, a)).alias("infinite"))
+
+
+def money_merge(sums: str | Column) -> Column:
+    """Aggregate: several results of :func:`money_sum` as one."""
+    s = _col(sums)
+    return F.struct(F.sum(s.getField("finite")).alias("finite"), F.sum(s.getField("infinite")).alias("infinite"))
 
 
 def money_to_double(total: str | Column) -> Column:
-    return _col(total).cast("double")
+    """A result of :func:`money_sum` as a double; infinite if an amount was."""
+    t = _col(total)
+    return F.coalesce(t.getField("infinite"), t.getField("finite").cast("double"))
 
 
 def money_total(amount: str | Column) -> Column:
     """Aggregate: exact sum of a double money column as a double; infinite if an amount is."""
-    a = _col(amount)
-    infinite = F.abs(a) == float("inf")
-    return F.coalesce(F.sum(F.when(infinite, a)), money_to_double(money_sum(F.when(~infinite, a))))
+    return money_to_double(money_sum(amount))
 
 
 def latest_value(value: str | Column, *order: str | Column) -> Column:

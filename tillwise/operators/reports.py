@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import (
-    is_valid_sale, latest_value, line_amount, local_day, money_sum, money_to_double, money_total, month_key,
-    months_between_keys, parse_bound,
+    is_valid_sale, latest_value, line_amount, local_day, money_merge, money_sum, money_to_double, money_total,
+    month_key, months_between_keys, parse_bound,
 )
 from tillwise.operators.dimensions import current_dimension
 from tillwise.schemas import STAGING_COLUMNS
@@ -59,7 +59,7 @@ def basket_stats_by_month(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     )
     return (
         per_invoice.groupBy(month_key(local_day("_first", tz)).alias("yyyymm"))
-        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("_amount").alias("_total"), F.sum("_lines").alias("_lines"))
+        .agg(F.count(F.lit(1)).alias("invoices"), money_merge("_amount").alias("_total"), F.sum("_lines").alias("_lines"))
         .select(
             "yyyymm", "invoices",
             (money_to_double("_total") / F.col("invoices").cast("double")).alias("avg_amount"),
@@ -84,7 +84,7 @@ def customer_first_purchase_cohorts(lines: DataFrame, tz: str = "UTC") -> DataFr
     return (
         cm.join(first, ["customerid", "yyyymm"])
         .groupBy(F.col("yyyymm").alias("cohort"))
-        .agg(F.count(F.lit(1)).alias("new_customers"), money_to_double(F.sum("_amount")).alias("first_month_revenue"))
+        .agg(F.count(F.lit(1)).alias("new_customers"), money_to_double(money_merge("_amount")).alias("first_month_revenue"))
     )
 
 
@@ -122,8 +122,7 @@ def top_customers_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
     those are merged.
     """
     per_customer = _valid(lines).groupBy("customerid").agg(money_sum(_amount()).alias("_rev"))
-    total = per_customer.agg(F.sum("_rev")).collect()[0][0]
-    total = float(total) if total is not None else None
+    total = per_customer.agg(money_to_double(money_merge("_rev"))).collect()[0][0]
     top = (
         per_customer.where(F.col("customerid").isNotNull())
         .select(F.col("customerid").alias("CustomerID"), money_to_double("_rev").alias("revenue"))
@@ -150,7 +149,7 @@ def revenue_by_country_month(lines: DataFrame, customer_rows: DataFrame, tz: str
     return (
         cm.join(dim, "CustomerID", "left")
         .groupBy(F.col("customer_country").alias("country"), "yyyymm")
-        .agg(money_to_double(F.sum("_rev")).alias("revenue"), F.count("CustomerID").alias("customers"))
+        .agg(money_to_double(money_merge("_rev")).alias("revenue"), F.count("CustomerID").alias("customers"))
     )
 
 
@@ -167,18 +166,18 @@ def revenue_reconciliation(lines: DataFrame, tolerance: float = 1e-6, tz: str =
         .groupBy(month_key("date").alias("yyyymm"), "date", "customerid")
         .agg(money_sum(_amount()).alias("_amt"))
     )
-    facts = grain.groupBy("yyyymm").agg(F.sum("_amt").alias("_fact"))
-    daily = (grain.groupBy("yyyymm", "date").agg(F.sum("_amt").alias("_day"))
-             .groupBy(F.col("yyyymm").alias("_m1")).agg(F.sum("_day").alias("_daily")))
-    cust = (grain.groupBy("yyyymm", "customerid").agg(F.sum("_amt").alias("_c"))
-            .groupBy(F.col("yyyymm").alias("_m2")).agg(F.sum("_c").alias("_cust")))
+    facts = grain.groupBy("yyyymm").agg(money_merge("_amt").alias("_fact"))
+    daily = (grain.groupBy("yyyymm", "date").agg(money_merge("_amt").alias("_day"))
+             .groupBy(F.col("yyyymm").alias("_m1")).agg(money_merge("_day").alias("_daily")))
+    cust = (grain.groupBy("yyyymm", "customerid").agg(money_merge("_amt").alias("_c"))
+            .groupBy(F.col("yyyymm").alias("_m2")).agg(money_merge("_c").alias("_cust")))
     j = facts.join(daily, F.col("yyyymm").eqNullSafe(F.col("_m1")), "left")
     j = j.join(cust, F.col("yyyymm").eqNullSafe(F.col("_m2")), "left")
     fa, dr, ct = money_to_double("_fact"), money_to_double("_daily"), money_to_double("_cust")
     tol = F.when(fa == 0, F.lit(tolerance)).otherwise(F.abs(fa) * tolerance)
     return j.select(
         "yyyymm", fa.alias("fact_amount"), dr.alias("daily_revenue_total"), ct.alias("customer_total"),
-        ((F.abs(fa - dr) <= tol) & (F.abs(fa - ct) <= tol)).alias("agree"),
+        (((fa == dr) | (F.abs(fa - dr) <= tol)) & ((fa == ct) | (F.abs(fa - ct) <= tol))).alias("agree"),
     )
 
 

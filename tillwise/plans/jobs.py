@@ -26,7 +26,10 @@ from tillwise.operators import approx, landing, reports, runs
 from tillwise.operators import dimensions as dims
 from tillwise.operators import filters as flt
 from tillwise.operators import quality as dq
+from tillwise.operators.baskets import products_bought_together as pairs_in_baskets
+from tillwise.operators.credit_notes import match_credit_notes as matched_credits
 from tillwise.operators.facts import fact_sales
+from tillwise.operators.segments import customer_segments as segments_of
 from tillwise.plans import warehouse as wh
 from tillwise.plans.ingest import (
     StagingArea, at_utc, ingest_batch, ingest_then_validate, landing_has_files, select_new_lines,
@@ -533,3 +536,18 @@ def approx_top_stock_codes(spark, data_dir):
     return approx.heavy_stock_codes(staged(spark, data_dir), 0.01)
 
 
+# --- analyses -------------------------------------------------------------------------------------
+
+def match_credit_notes(spark, data_dir):
+    """Every credit-note line with the sale it most likely reverses."""
+    return matched_credits(staged(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    """Pairs of products that share at least a hundred invoices, with support, confidence and lift."""
+    return pairs_in_baskets(staged(spark, data_dir), 100)
+
+
+def customer_segments(spark, data_dir):
+    """Known customers in five segments by recency, frequency and monetary value before 2012."""
+    return segments_of(staged(spark, data_dir), RFM_AS_OF, 5)

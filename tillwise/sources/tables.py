@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillwise.session import scratch_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -73,3 +75,14 @@ def read_union(spark: SparkSession, paths: list[str], schema: T.StructType) -> D
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared scratch area and read back.
+
+    For intermediate results that several later steps read: they are computed
+    once, and stay the same when executors are lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
