@@ -4,8 +4,7 @@ import pytest
 
 from tests.compare import plan_text
 from tillwise.plans import jobs
-from tillwise.plans.warehouse import Warehouse, append_facts
-from tillwise.operators.facts import fact_sales
+from tillwise.plans.warehouse import Warehouse, load_star
 
 READ_ONLY_JOBS = [
     "drop_keyless_staged", "valid_sales_lines", "backfill_window_lines", "incremental_window_lines", "staged_invoice_keys",
@@ -46,10 +45,9 @@ def test_revenue_reads_only_its_columns(spark, sf0001):
 
 def test_month_filter_prunes_fact_partitions(spark, sf0001, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
-    facts = fact_sales(jobs.staged(spark, sf0001), with_month=True)
-    append_facts(facts, wh, [r[0] for r in facts.select("yyyymm").distinct().collect()])
-    plan = plan_text(wh.facts(spark, [201011]))
-    assert "PartitionFilters: [isnotnull(yyyymm" in plan and "201011" in plan
+    load_star(jobs.staged(spark, sf0001), wh, "backfill", "2010-01-01", "2011-12-31")
+    filters = [line for line in plan_text(wh.facts(spark, [201011])).splitlines() if "PartitionFilters" in line]
+    assert filters and all("isnotnull(yyyymm" in line and "201011" in line for line in filters)
 
 
 def test_rfm_has_no_expand_and_combines_map_side(spark, sf0001):

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions import local_day, money_total, month_key, recency_days
+from tillwise.functions import money_total, month_key, recency_days
 
 
 def violation_counts(df: DataFrame, key: str = "invoiceno", quantity: str = "quantity",
@@ -94,8 +94,3 @@ def rfm_features(facts: DataFrame, as_of: str | _dt.date | Column | None = None,
         F.col("frequency"),
         F.col("monetary"),
     )
-
-
-def sale_day_month(df: DataFrame, ts: str = "invoicedate", tz: str = "UTC") -> DataFrame:
-    """Add ``date`` (local day of ``ts``) and ``yyyymm``."""
-    return df.withColumn("date", local_day(ts, tz)).withColumn("yyyymm", month_key("date"))

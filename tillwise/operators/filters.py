@@ -69,11 +69,6 @@ def valid_sales(df: DataFrame, quantity: str = "quantity", price: str = "unitpri
     return df.where(is_valid_sale(quantity, price))
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select the ``mapping`` keys, renamed to its values, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def stamp_ingested(df: DataFrame, at: _dt.datetime | str | None = None, column: str = "ingested_at") -> DataFrame:
     """Add one ingest stamp for the whole batch (default: the current time)."""
     value = F.current_timestamp() if at is None else parse_bound(at)

@@ -39,17 +39,19 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str], pref
     return cond
 
 
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` whose key tuple, NULL equal to NULL, is not in ``right``.
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    return left.join(r, null_safe_condition(left, r, keys, "_r_"), how)
 
-    ``right`` (for example every stored fact of a month) is first reduced to
-    the key tuples that occur in ``left``, so only matching keys travel.
-    """
-    lk = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys]).distinct()
-    r = right.select(*keys)
-    r = r.join(lk, null_safe_condition(r, lk, keys, "_l_"), "left_semi")
-    r = r.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    return left.join(r, null_safe_condition(left, r, keys, "_r_"), "left_anti")
+
+def null_safe_semi_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key tuple, NULL equal to NULL, is in ``right``."""
+    return _null_safe_join(left, right, keys, "left_semi")
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key tuple, NULL equal to NULL, is not in ``right``."""
+    return _null_safe_join(left, right, keys, "left_anti")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -35,11 +35,12 @@ from tillwise.plans.ingest import (
     StagingArea, at_utc, ingest_batch, ingest_then_validate, landing_has_files, select_new_lines,
 )
 from tillwise.schemas import (
-    DAILY_REVENUE, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, STAGING_COLUMNS,
+    DAILY_REVENUE, DIM_CUSTOMER, DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_SALES_STORED, STAGING_COLUMNS,
     conform_schema,
 )
 from tillwise.session import scratch_path
 from tillwise.sources.csv import malformed_export_lines, parse_export_lines
+from tillwise.sources.parquet import parquet_overwrite, partitioned_write, warehouse_scan
 from tillwise.sources.tables import read_table, read_union, table_path
 
 # The weekly ingestion window used by the upsert, rollup and restatement jobs.
@@ -53,6 +54,8 @@ DAILY_END = "2011-06-08T00:00:00+00:00"
 # The standard backfill of the trading span (the end date means its midnight).
 BACKFILL_START = "2010-01-01"
 BACKFILL_END = "2011-12-31"
+# Loads that follow each other in one warehouse.
+CHOSEN_WINDOWS = [("backfill", "2011-01-01", "2011-06-30"), ("incremental", "2011-06-01", "2011-08-01")]
 # A one-month backfill selection.
 MONTH_BACKFILL_START = "2011-03-01"
 MONTH_BACKFILL_END = "2011-03-31"
@@ -71,13 +74,13 @@ TRADING_START, TRADING_END = _dt.date(2010, 1, 1), _dt.date(2011, 12, 31)
 STAGING_SUITE = "stage_lines_v1"
 
 
-def staged(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "staged_lines", spread).select(*STAGING_COLUMNS)
+def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "staged_lines").select(*STAGING_COLUMNS)
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing export lines, spread for parsing."""
-    return read_table(spark, data_dir, "landing_lines", spread=True).select("file_key", "line_no", "landed_at", "line")
+    """Export files in the landing area, as text lines."""
+    return read_table(spark, data_dir, "landing_lines").select("file_key", "line_no", "landed_at", "line")
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,13 +152,10 @@ def revenue_rollup_merge(spark, data_dir):
 
 
 def fact_month_partitions(spark, data_dir):
-    """Write all facts laid out by month; report each month partition as read back."""
-    w = wh.Warehouse(scratch_path(spark, "warehouse"))
-    facts = fact_sales(staged(spark, data_dir), with_month=True)
-    months = [r[0] for r in facts.select("yyyymm").distinct().collect()]
-    wh.append_facts(facts, w, months)
-    back = w.facts(spark)
-    return back.groupBy("yyyymm").agg(
+    """Write all facts laid out by month, replacing only the months they touch; report each as read back."""
+    path = scratch_path(spark, "facts-by-month")
+    partitioned_write(fact_sales(staged(spark, data_dir), with_month=True), path, "yyyymm", wh.FACT_SORT, mode="overwrite")
+    return warehouse_scan(spark, path, FACT_SALES_STORED).groupBy("yyyymm").agg(
         F.count(F.lit(1)).alias("rows"),
         money_total("amount").alias("amount"),
         F.min("date").alias("min_date"),
@@ -189,7 +189,7 @@ def monetary_value(spark, data_dir):
 def rfm_features(spark, data_dir):
     """Recency, frequency and monetary value per customer group, written as a Parquet snapshot."""
     path = scratch_path(spark, "rfm")
-    agg.rfm_features(facts_of(spark, data_dir), RFM_AS_OF).write.mode("overwrite").parquet(path)
+    parquet_overwrite(agg.rfm_features(facts_of(spark, data_dir), RFM_AS_OF), path)
     return spark.read.parquet(path)
 
 
@@ -242,6 +242,13 @@ def product_dim_upsert(spark, data_dir):
     return _upsert_job(spark, data_dir, "product_dim", "StockCode", "product_desc", dims.batch_dim_product, DIM_PRODUCT)
 
 
+def compact_customer_dim(spark, data_dir):
+    """The customer dimension's log compacted into a new folder: the latest row per customer."""
+    path = scratch_path(spark, "customers")
+    wh.compact_dimension(read_table(spark, data_dir, "customer_dim"), "CustomerID", "customer_country", path)
+    return spark.read.schema(DIM_CUSTOMER_STORED).parquet(path)
+
+
 # --- calendar -------------------------------------------------------------------------------------
 
 def missing_calendar_dates(spark, data_dir):
@@ -376,7 +383,7 @@ def daily_ingest_then_validate(spark, data_dir, poke_interval: float = 60.0, tim
 
 def _load_job(spark, data_dir, mode, start, end):
     w = wh.Warehouse(scratch_path(spark, "warehouse"))
-    wh.load_star(staged(spark, data_dir, spread=True), w, mode, start, end)
+    wh.load_star(staged(spark, data_dir), w, mode, start, end)
     return wh.stored_facts(spark, w)
 
 
@@ -395,6 +402,18 @@ def load_star_full(spark, data_dir):
     return _load_job(spark, data_dir, flt.INCREMENTAL, None, None)
 
 
+def load_chosen_windows(spark, data_dir):
+    """A backfill of half a year and a later load of two months of ingestion, in one warehouse.
+
+    Returns its facts with the customer's country and the product's description.
+    ``python -m tillwise.load`` does one such load from the command line.
+    """
+    w = wh.Warehouse(scratch_path(spark, "warehouse"))
+    for mode, start, end in CHOSEN_WINDOWS:
+        wh.load_star(staged(spark, data_dir), w, mode, start, end)
+    return wh.described_facts(spark, w)
+
+
 def _resolved_runs(spark, data_dir):
     return runs.resolve_runs(read_table(spark, data_dir, "load_runs"))
 

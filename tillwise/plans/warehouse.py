@@ -1,31 +1,27 @@
-"""The warehouse as Parquet folders, and the idempotent star-schema load.
-
-Layout under one root::
-
-    fact_sales/yyyymm=.../     facts, month partitions, rows sorted in files by
-                               (CustomerID, StockCode, date, InvoiceNo)
-    daily_revenue/yyyymm=.../  revenue per day, rewritten per touched month
-    dim_customer/              append-only rows (CustomerID, customer_country, loaded_at)
-    dim_product/               append-only rows (StockCode, product_desc, loaded_at)
-    dim_date/                  the calendar
-    quarantine/                staging lines the fact load rejected, with reasons
-
-Dimensions behave like a replacing table: loads append rows stamped with
-``loaded_at`` and readers merge them to the latest row per key, so a load
-never rewrites a folder it reads.  :func:`compact_dimension` writes the merged
-state to a new folder when the log grows.
-
-Loads are idempotent and restart-safe:
-
-* fact lines whose ``(InvoiceNo, InvoiceDate)`` pair (NULL-safe) is already
-  stored are not appended again, so re-running a window, or overlapping a
-  backfill with daily loads, adds nothing;
-* facts are clustered on (month, invoice) when written, so every file holds
-  whole pairs and a write stopped part way leaves only whole pairs behind,
-  which the next run completes;
-* daily revenue is recomputed from the stored facts of every month the window
-  touches and written with dynamic partition overwrite, so it is right after
-  any restart and other months are left alone.
+"""The warehouse as Parquet folders, and the star load that adds to it.
+
+Layout under one root, where ``N`` numbers the loads from 1::
+
+    fact_sales/load=N/yyyymm=.../   facts by month, sorted in files by
+                                    (CustomerID, StockCode, date, InvoiceNo)
+    daily_revenue/load=N/           what the load adds to each day
+    dim_customer/load=N/            rows (CustomerID, customer_country, loaded_at)
+    dim_product/load=N/             rows (StockCode, product_desc, loaded_at)
+    commits/load=N/                 written last: the load counts from here on
+    dim_date/                       the calendar
+    quarantine/                     staging lines the fact load rejected, with reasons
+
+Readers see only committed loads, so facts, revenue and dimensions of a load
+appear together.  A load that stopped part way left no commit: the next one takes
+its number and replaces what it wrote.  One load runs at a time.
+
+Dimensions behave like a replacing table: readers merge their rows to the latest
+per key.  Revenue is the sum of what the loads added; no load reads or rewrites
+earlier months.
+
+Loads are idempotent: fact lines whose ``(InvoiceNo, InvoiceDate)`` pair
+(NULL-safe) an earlier load stored are left out, so repeating a window, or
+overlapping a backfill with daily loads, adds nothing.
 """
 
 from __future__ import annotations
@@ -35,25 +31,30 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillwise.functions import month_key
-from tillwise.operators.aggregates import daily_revenue
-from tillwise.operators.dimensions import batch_dim_customer, batch_dim_product, current_dimension, stamp_loaded
+from tillwise.functions import local_day, money_merge, money_sum, money_to_double, month_key
+from tillwise.operators.dimensions import current_dimension, stamp_loaded
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.filters import Bound, load_window, rejection_reasons
-from tillwise.operators.joins import null_safe_anti_join
-from tillwise.schemas import (
-    DAILY_REVENUE_STORED, DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT_STORED, FACT_COLUMNS, FACT_SALES_STORED, STAGING,
-)
-from tillwise.sources.parquet import partitioned_write, warehouse_scan
-from tillwise.sources.tables import read_parquet_or_empty
+from tillwise.operators.joins import null_safe_anti_join, null_safe_semi_join
+from tillwise.schemas import DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT_STORED, FACT_COLUMNS, FACT_SALES_STORED, STAGING
+from tillwise.sources.parquet import month_filter
+from tillwise.sources.tables import finished_folders, read_parquet_or_empty, stored
 
 log = logging.getLogger(__name__)
 
 FACT_SORT = ["CustomerID", "StockCode", "date", "InvoiceNo"]
 FACT_PAIR = ["InvoiceNo", "InvoiceDate"]
+COMMIT = T.StructType([T.StructField("note", T.StringType()), T.StructField("last_run", T.LongType()),
+                       T.StructField("loaded_at", T.TimestampType()), T.StructField("lines", T.LongType())])
+REVENUE_ADDED = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("added", T.StructType([T.StructField("finite", T.DecimalType(38, 6)), T.StructField("infinite", T.DoubleType())])),
+    T.StructField("lines", T.LongType()),
+])
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,10 @@ class Warehouse:
     def product_path(self) -> str:
         return f"{self.root}/dim_product"
 
+    @property
+    def commit_path(self) -> str:
+        return f"{self.root}/commits"
+
     @property
     def calendar_path(self) -> str:
         return f"{self.root}/dim_date"
@@ -84,17 +89,37 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    def last_load(self, spark: SparkSession) -> int:
+        """Number of the last committed load; 0 for an empty warehouse."""
+        return max((int(folder.rsplit("=", 1)[1]) for folder in finished_folders(spark, f"{self.commit_path}/load=*")), default=0)
+
+    def last_run(self, spark: SparkSession) -> int | None:
+        """Greatest number of a requested run that a committed load applied; None before the first."""
+        return self._committed(spark, self.commit_path, COMMIT).agg(F.max("last_run")).first()[0]
+
+    def _committed(self, spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+        rows = read_parquet_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("load", T.LongType())]))
+        return rows.where(F.col("load") <= self.last_load(spark)).drop("load")
+
     def facts(self, spark: SparkSession, months=None) -> DataFrame:
-        return warehouse_scan(spark, self.fact_path, FACT_SALES_STORED, months)
+        """Stored facts with their month; ``months`` reads only those partitions."""
+        facts = self._committed(spark, self.fact_path, FACT_SALES_STORED)
+        return facts if months is None else facts.where(month_filter("yyyymm", months))
 
-    def revenue(self, spark: SparkSession, months=None) -> DataFrame:
-        return warehouse_scan(spark, self.revenue_path, DAILY_REVENUE_STORED, months).select("date", "revenue")
+    def revenue(self, spark: SparkSession) -> DataFrame:
+        """Stored revenue per day."""
+        return self.revenue_lines(spark).drop("lines")
+
+    def revenue_lines(self, spark: SparkSession) -> DataFrame:
+        """Stored revenue per day and the number of fact lines that it adds up."""
+        added = self._committed(spark, self.revenue_path, REVENUE_ADDED)
+        return added.groupBy("date").agg(money_to_double(money_merge("added")).alias("revenue"), F.sum("lines").alias("lines"))
 
     def customer_rows(self, spark: SparkSession) -> DataFrame:
-        return read_parquet_or_empty(spark, self.customer_path, DIM_CUSTOMER_STORED)
+        return self._committed(spark, self.customer_path, DIM_CUSTOMER_STORED)
 
     def product_rows(self, spark: SparkSession) -> DataFrame:
-        return read_parquet_or_empty(spark, self.product_path, DIM_PRODUCT_STORED)
+        return self._committed(spark, self.product_path, DIM_PRODUCT_STORED)
 
     def customers(self, spark: SparkSession) -> DataFrame:
         return current_dimension(self.customer_rows(spark), "CustomerID", "customer_country")
@@ -110,31 +135,74 @@ class LoadInterruptedError(RuntimeError):
     """Raised by a step hook to stop a load between two of its writes."""
 
 
+class RevenueMismatchError(RuntimeError):
+    """Stored revenue differs from the stored facts."""
+
+
 @dataclass
 class LoadResult:
-    """Month keys the load touched (its facts and refreshed revenue)."""
+    """Number of the load, and how many fact lines it added."""
 
-    months: list
+    load: int
+    lines: int
 
 
-def write_dimensions(lines: DataFrame, wh: Warehouse, loaded_at: _dt.datetime | None = None) -> None:
-    """Append the batch's customer and product rows, stamped with the load time."""
-    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
-    stamp_loaded(batch_dim_customer(lines), stamp).write.mode("append").parquet(wh.customer_path)
-    stamp_loaded(batch_dim_product(lines), stamp).write.mode("append").parquet(wh.product_path)
+def window_keys(lines: DataFrame) -> DataFrame:
+    """The different customers, products and invoices of a load window, found in one pass over its lines.
 
+    ``kind`` tells them apart; ``number`` is a customer, ``code`` a product or
+    invoice.  Per key there is a row for each ``value`` (country or description)
+    and ingest stamp, with the latest invoice time; an invoice has a row per time.
+    """
+    types = {"number": "bigint", "code": "string", "value": "string", "stamp": "timestamp", "time": "timestamp", "latest": "timestamp"}
 
-def append_facts(facts: DataFrame, wh: Warehouse, months: list) -> None:
-    """Append fact rows whose pair is not stored yet, laid out by month."""
-    stored = wh.facts(facts.sparkSession, months).select(*FACT_PAIR)
-    new = null_safe_anti_join(facts, stored, FACT_PAIR)
-    partitioned_write(new, wh.fact_path, "yyyymm", FACT_SORT, cluster_cols=FACT_PAIR, mode="append")
+    def entry(kind: str, **columns: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), *((F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()))
 
+    entries = F.array(entry("customer", number="customerid", value="country", stamp="ingested_at", latest="invoicedate"),
+                      entry("product", code="stockcode", value="description", stamp="ingested_at", latest="invoicedate"),
+                      entry("invoice", code="invoiceno", time="invoicedate"))
+    return lines.select(F.inline(entries)).groupBy("kind", "number", "code", "value", "stamp", "time").agg(F.max("latest").alias("latest"))
 
-def refresh_revenue(spark: SparkSession, wh: Warehouse, months: list) -> None:
-    """Recompute daily revenue of ``months`` from the stored facts."""
-    rev = daily_revenue(wh.facts(spark, months)).withColumn("yyyymm", month_key("date"))
-    partitioned_write(rev, wh.revenue_path, "yyyymm", ["date"], mode="overwrite")
+
+def add_load(wh: Warehouse, facts: DataFrame, customers: DataFrame, products: DataFrame, loaded_at: _dt.datetime | None = None,
+             note: str = "", last_run: int | None = None, on_step: Callable[[str], None] | None = None) -> LoadResult:
+    """Store facts (with ``yyyymm``), their revenue and dimension rows as one load, visible all at once.
+
+    The commit keeps ``note`` and, for loads of a run log, the number of the last run applied.
+
+    ``on_step`` is called after each write (``dimensions``, ``facts``,
+    ``revenue``, ``commit``) and may raise to stop the load.
+    """
+    spark, step = facts.sparkSession, on_step or (lambda name: None)
+    load = wh.last_load(spark) + 1
+    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
+    stamp_loaded(customers, stamp).write.mode("overwrite").parquet(f"{wh.customer_path}/load={load}")
+    stamp_loaded(products, stamp).write.mode("overwrite").parquet(f"{wh.product_path}/load={load}")
+    step("dimensions")
+    # Few, large files per month: adaptive execution joins small months' parts and splits large ones.
+    (facts.hint("rebalance", F.col("yyyymm")).sortWithinPartitions("yyyymm", *FACT_SORT)
+     .write.mode("overwrite").partitionBy("yyyymm").parquet(f"{wh.fact_path}/load={load}"))
+    step("facts")
+    written = read_parquet_or_empty(spark, f"{wh.fact_path}/load={load}", FACT_SALES_STORED)
+    added = written.groupBy("date").agg(money_sum("amount").alias("added"), F.count("*").alias("lines"))
+    added.write.mode("overwrite").parquet(f"{wh.revenue_path}/load={load}")
+    step("revenue")
+    lines = read_parquet_or_empty(spark, f"{wh.revenue_path}/load={load}", REVENUE_ADDED).agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+    commit = spark.createDataFrame([(note, last_run, stamp, lines)], COMMIT)
+    commit.write.mode("overwrite").parquet(f"{wh.commit_path}/load={load}")
+    step("commit")
+    return LoadResult(load, lines)
+
+
+def unstored(wh: Warehouse, facts: DataFrame, pairs: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``facts`` without those whose invoice and time an earlier load stored; ``pairs`` are their different ones."""
+    spark = facts.sparkSession
+    if not wh.last_load(spark):
+        return facts
+    months = [r[0] for r in pairs.select(month_key(local_day("InvoiceDate", tz))).distinct().collect()]
+    known = null_safe_semi_join(wh.facts(spark, months).select(*FACT_PAIR), pairs, FACT_PAIR).distinct()
+    return null_safe_anti_join(facts, known, FACT_PAIR)
 
 
 def load_star(staging: DataFrame, wh: Warehouse, mode: str | None = "incremental", start: Bound = None,
@@ -144,35 +212,47 @@ def load_star(staging: DataFrame, wh: Warehouse, mode: str | None = "incremental
 
     ``mode`` is ``incremental`` (ingestion-time window, half-open) or
     ``backfill`` (invoice-time window, closed); a missing bound loads the
-    whole table with a warning.  ``on_step`` is called after each write step
-    (``dimensions``, ``facts``, ``revenue``) and may raise to stop the load.
-    The window is read four times (two dimensions, the month list, the
-    facts), each a column-pruned scan with the window filter pushed down,
-    which measured cheaper than caching every column of the window.
+    whole table with a warning.  Staging is read twice: for the window's keys,
+    and for its facts.
     """
-    spark = staging.sparkSession
     window = load_window(staging.select(*STAGING.fieldNames()), mode, start, end)
-    write_dimensions(window, wh, loaded_at)
-    if on_step:
-        on_step("dimensions")
-    facts = fact_sales(window, tz, with_month=True)
-    months = [r[0] for r in facts.select("yyyymm").distinct().collect()]
-    if months:
-        append_facts(facts, wh, months)
-    if on_step:
-        on_step("facts")
-    if months:
-        refresh_revenue(spark, wh, months)
-    if on_step:
-        on_step("revenue")
-    return LoadResult(months=months)
-
-
-def compact_dimension(rows: DataFrame, key: str, value: str, target_path: str,
-                      loaded_at: _dt.datetime | None = None) -> None:
-    """Write the merged state of a dimension log to a new folder (one row per key)."""
-    merged = current_dimension(rows, key, value)
-    stamp_loaded(merged, loaded_at or _dt.datetime.now(_dt.timezone.utc)).write.mode("errorifexists").parquet(target_path)
+    keys = stored(window_keys(window), "window-keys")
+    order = F.struct("stamp", "latest", "value")
+    customers = keys.where("kind = 'customer' AND number IS NOT NULL").groupBy(F.col("number").alias("CustomerID")).agg(F.max(order)["value"].alias("customer_country"))
+    products = keys.where("kind = 'product'").groupBy(F.col("code").alias("StockCode")).agg(F.max(order)["value"].alias("product_desc"))
+    pairs = keys.where("kind = 'invoice'").select(F.col("code").alias("InvoiceNo"), F.col("time").alias("InvoiceDate"))
+    facts = unstored(wh, fact_sales(window, tz, with_month=True), pairs, tz)
+    return add_load(wh, facts, customers, products, loaded_at, f"{mode} {start} {end}", on_step=on_step)
+
+
+def checked_revenue(spark: SparkSession, wh: Warehouse, tolerance: float = 1e-9) -> DataFrame:
+    """``date, revenue, fact_revenue, lines``: stored revenue beside the sum of the stored facts.
+
+    Raises :class:`RevenueMismatchError` if they disagree on any day.
+    """
+    sums = wh.facts(spark).groupBy(F.col("date").alias("day")).agg(money_to_double(money_sum("amount")).alias("fact_revenue"), F.count("*").alias("fact_lines"))
+    revenue = wh.revenue_lines(spark)
+    both = stored(revenue.join(sums, revenue["date"].eqNullSafe(sums["day"]), "full"), "revenue-check")
+    near = F.abs(F.col("revenue") - F.col("fact_revenue")) <= F.abs("fact_revenue") * tolerance
+    agree = F.col("lines").eqNullSafe(F.col("fact_lines")) & (F.col("revenue").eqNullSafe(F.col("fact_revenue")) | F.coalesce(near, F.lit(False)))
+    wrong = both.where(~agree).count()
+    if wrong:
+        raise RevenueMismatchError(f"stored revenue and facts disagree on {wrong} days")
+    return both.select("date", "revenue", "fact_revenue", "lines")
+
+
+def described_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Stored facts with the customer's country and the product's description from the dimensions."""
+    facts, products = wh.facts(spark), wh.products(spark).withColumnRenamed("StockCode", "_code")
+    return (facts.join(wh.customers(spark), "CustomerID", "left").join(products, F.col("StockCode").eqNullSafe(F.col("_code")), "left")
+            .select("InvoiceNo", "CustomerID", "customer_country", "StockCode", "product_desc", "InvoiceDate", "date", "Quantity", "UnitPrice", "amount"))
+
+
+def compact_dimension(rows: DataFrame, key: str, value: str, target_path: str) -> None:
+    """Write a dimension log to a new folder with one row per key: its latest, with its own load time."""
+    latest = F.max(F.struct("loaded_at", value))
+    merged = rows.groupBy(key).agg(latest.alias("_row")).select(key, f"_row.{value}", "_row.loaded_at")
+    merged.write.mode("errorifexists").parquet(target_path)
 
 
 def quarantine_rejects(staging: DataFrame, wh: Warehouse) -> DataFrame:

@@ -11,10 +11,6 @@ from pyspark.sql import types as T
 from tillwise.sources.tables import read_parquet_or_empty
 
 
-def parquet_append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def parquet_overwrite(df: DataFrame, path: str) -> None:
     """Replace a snapshot.  Never point this at a path ``df`` reads from."""
     df.write.mode("overwrite").parquet(path)
