@@ -18,7 +18,11 @@ def _flags(parsed: DataFrame):
 def landing_file_gate(lines: DataFrame) -> DataFrame:
     """Per landing file: data lines, keyless lines, negative counts, and whether
     the file alone would pass the gate.  Header-only files are listed."""
-    parsed = parse_export_lines(lines, keep_all=True)
+    return file_gate(parse_export_lines(lines, keep_all=True))
+
+
+def file_gate(parsed: DataFrame) -> DataFrame:
+    """:func:`landing_file_gate` of lines that are parsed already, headers and empty lines included."""
     data, keyed, neg_q, neg_p = _flags(parsed)
     return (
         parsed.groupBy("file_key")
@@ -33,6 +37,20 @@ def landing_file_gate(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """``rows`` without invoices that an earlier file of theirs delivered too.
+
+    Files are ordered by ``landed_at``, which is equal in all rows of a file, then
+    ``file_key``.  Repeats inside a file stay, and so do rows without an invoice
+    number.  Only the few invoices with several files are joined.
+    """
+    files = rows.where(F.col("invoiceno").isNotNull()).select("invoiceno", "landed_at", "file_key").distinct()
+    order = F.struct("landed_at", "file_key")
+    several = files.groupBy("invoiceno").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = files.join(several, "invoiceno").where(order != F.col("first")).select("invoiceno", "file_key")
+    return rows.join(later, ["invoiceno", "file_key"], "left_anti").select(rows.columns)
+
+
 def landing_day_quality(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per landing day: files, data lines, keyless lines and files failing the gate.
 

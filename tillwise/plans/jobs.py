@@ -34,6 +34,9 @@ from tillwise.plans import warehouse as wh
 from tillwise.plans.ingest import (
     StagingArea, at_utc, ingest_batch, ingest_then_validate, landing_has_files, select_new_lines,
 )
+from tillwise.plans.ingest import ingest_passing_files as stage_passing_files
+from tillwise.plans.nightly import nightly_run
+from tillwise.plans.repair import repair_staging
 from tillwise.schemas import (
     DAILY_REVENUE, DIM_CUSTOMER, DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_SALES_STORED, STAGING_COLUMNS,
     conform_schema,
@@ -379,6 +382,30 @@ def daily_ingest_then_validate(spark, data_dir, poke_interval: float = 60.0, tim
     return report.drop("suite_name")
 
 
+def ingest_passing_files(spark, data_dir):
+    """Stage the landing files that pass the negative-value gate on their own; returns the appended lines.
+
+    The files held back are reported beside the staging folder, with their counts.
+    """
+    area = _staging_area(spark, data_dir)
+    path = stage_passing_files(landing_lines(spark, data_dir), area, f"{area.append_root}-held-back", at_utc(INGEST_STAMP))
+    return area.read_batch(path, with_lineage=True).select("file_key", "line_no", *STAGING_COLUMNS)
+
+
+def repair_restaged_staging(spark, data_dir):
+    """Staging without lines of invoices that an earlier ingest batch had staged; those go to a quarantine."""
+    kept, _removed = repair_staging(staged(spark, data_dir), scratch_path(spark, "repaired-staging"))
+    return kept
+
+
+def landing_to_features(spark, data_dir):
+    """The nightly run from landed export lines to customer features, on an empty warehouse."""
+    rules = dq.rules_from_table(read_table(spark, data_dir, "quality_rules"), [STAGING_SUITE])
+    parsed = parse_export_lines(landing_lines(spark, data_dir))
+    stamp = at_utc(INGEST_STAMP)
+    return nightly_run(parsed, _staging_area(spark, data_dir), rules, scratch_path(spark, "nightly"), f"{stamp:%Y-%m-%d}", stamp.date(), stamp)
+
+
 # --- star loads and the run log -------------------------------------------------------------------
 
 def _load_job(spark, data_dir, mode, start, end):

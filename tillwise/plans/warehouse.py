@@ -212,17 +212,25 @@ def load_star(staging: DataFrame, wh: Warehouse, mode: str | None = "incremental
 
     ``mode`` is ``incremental`` (ingestion-time window, half-open) or
     ``backfill`` (invoice-time window, closed); a missing bound loads the
-    whole table with a warning.  Staging is read twice: for the window's keys,
-    and for its facts.
+    whole table with a warning.
     """
-    window = load_window(staging.select(*STAGING.fieldNames()), mode, start, end)
+    return load_lines(load_window(staging, mode, start, end), wh, loaded_at, tz, f"{mode} {start} {end}", on_step)
+
+
+def load_lines(lines: DataFrame, wh: Warehouse, loaded_at: _dt.datetime | None = None, tz: str = "UTC", note: str = "",
+               on_step: Callable[[str], None] | None = None) -> LoadResult:
+    """Load staging lines into both dimensions, the facts and daily revenue.
+
+    The lines are read twice: for their keys, and for their facts.
+    """
+    window = lines.select(*STAGING.fieldNames())
     keys = stored(window_keys(window), "window-keys")
     order = F.struct("stamp", "latest", "value")
     customers = keys.where("kind = 'customer' AND number IS NOT NULL").groupBy(F.col("number").alias("CustomerID")).agg(F.max(order)["value"].alias("customer_country"))
     products = keys.where("kind = 'product'").groupBy(F.col("code").alias("StockCode")).agg(F.max(order)["value"].alias("product_desc"))
     pairs = keys.where("kind = 'invoice'").select(F.col("code").alias("InvoiceNo"), F.col("time").alias("InvoiceDate"))
     facts = unstored(wh, fact_sales(window, tz, with_month=True), pairs, tz)
-    return add_load(wh, facts, customers, products, loaded_at, f"{mode} {start} {end}", on_step=on_step)
+    return add_load(wh, facts, customers, products, loaded_at, note, on_step=on_step)
 
 
 def checked_revenue(spark: SparkSession, wh: Warehouse, tolerance: float = 1e-9) -> DataFrame:

@@ -55,6 +55,26 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType = EXPORT, ts_f
     return reader.schema(schema).csv(path)
 
 
+def read_export_files(spark: SparkSession, folder: str, stream: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    """Typed rows of all CSV export files below ``folder``, with the file each came from.
+
+    ``file_key`` is the file's path below the folder and ``landed_at`` the time it
+    was last changed.  Fields follow the same rules as in :func:`parse_export_lines`.
+    With ``stream``, files are read as they arrive, oldest first, at most
+    ``files_per_batch`` at a time, however old they are.
+    """
+    reader = (spark.readStream if stream else spark.read).schema(_RAW_SCHEMA).options(header=True, recursiveFileLookup=True, **_CSV_OPTIONS)
+    if stream:
+        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substr(F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", ""), F.lit(len(root) + 2))
+    rows = reader.csv(folder).select(below.alias("file_key"), F.col("_metadata.file_modification_time").alias("landed_at"), F.struct(*EXPORT_FIELDS).alias("_raw"))
+    typed = _typed_fields(F.col("_raw"))
+    return rows.select("file_key", "landed_at", *(typed[n].alias(n) for n in EXPORT_FIELDS))
+
+
 def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 

@@ -12,6 +12,7 @@ checkpoint folder.
   staging after every micro-batch;
 * :func:`stream_daily_revenue` - daily revenue kept current with no watermark,
   so a sale arriving a year late still raises its day;
+* :func:`stream_files_to_revenue` - real CSV files to staging and daily revenue;
 * :func:`stream_customer_dim` - latest country per customer;
 * :func:`stream_landing_file_stats` - per-file gate counts of landing files,
   summarised per landing day by :func:`landing_day_summary`.
@@ -21,20 +22,27 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions import local_day, money_total
+from tillwise.functions import local_day, money_merge, money_sum, money_to_double, money_total
 from tillwise.operators.facts import fact_sales
+from tillwise.operators.filters import stamp_ingested
 from tillwise.operators.joins import new_invoices
+from tillwise.operators.landing import first_deliveries
 from tillwise.operators.quality import COUNTS_SCHEMA, Rule, add_counts, finish_report, rule_counts
 from tillwise.plans.ingest import StagingArea
 from tillwise.schemas import STAGING_COLUMNS
-from tillwise.sources.csv import parse_export_lines
-from tillwise.sources.tables import finished_folders, read_finished, read_parquet_or_empty
+from tillwise.sources.csv import parse_export_lines, read_export_files
+from tillwise.sources.tables import finished_folders, read_finished, read_parquet_or_empty, stored
+
+
+#: Sums that can be added to: see :func:`tillwise.functions.money_sum`.
+REVENUE_TOTALS = "date date, amount struct<finite: decimal(38,6), infinite: double>, lines bigint"
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str, output_mode: str = "append"):
@@ -130,6 +138,46 @@ def stream_daily_revenue(staged_stream: DataFrame, target_root: str, checkpoint:
     return _start(totals, process, checkpoint, available_now, "stream_daily_revenue", "update")
 
 
+def stream_files_to_revenue(folder: str, staging: StagingArea, revenue_root: str, checkpoint: str, files_per_batch: int | None = None,
+                            on_step: Callable[[str], None] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stage CSV export files as they arrive below ``folder`` and keep daily revenue current.
+
+    Each micro-batch appends the invoices that are not staged and that no earlier
+    file delivered, then writes the revenue of all staged lines as of this batch:
+    the totals after the batch before, plus the new lines.  Without totals (the first
+    batch) all of staging is summed.  A batch replayed after a stop leaves
+    its own earlier output out of account and writes it again.  ``on_step`` is
+    called after each write (``staging``, ``revenue``) and may raise.  Read the
+    result with :func:`current_revenue`.
+    """
+    spark, step = staging.spark, on_step or (lambda name: None)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        own = batch_folder("", batch_id).strip("/")
+        arrived = stored(batch.where(F.col("invoiceno").isNotNull()), "arrived")
+        new = new_invoices(first_deliveries(arrived), staging.read(without=own), "invoiceno")
+        path = staging.append(stamp_ingested(new).select("file_key", *STAGING_COLUMNS), own)
+        step("staging")
+        before = [f for f in finished_folders(spark, f"{revenue_root}/batch-*") if f.rsplit("/", 1)[1] < own]
+        lines = staging.read_batch(path) if before else staging.read()
+        sums = fact_sales(lines).groupBy("date").agg(money_sum("amount").alias("amount"), F.count("*").alias("lines"))
+        if before:
+            sums = sums.unionByName(spark.read.schema(REVENUE_TOTALS).parquet(before[-1]))
+        totals = sums.groupBy("date").agg(money_merge("amount").alias("amount"), F.sum("lines").alias("lines"))
+        totals.write.mode("overwrite").parquet(batch_folder(revenue_root, batch_id))
+        step("revenue")
+
+    files = read_export_files(spark, folder, stream=True, files_per_batch=files_per_batch)
+    return _start(files, process, checkpoint, available_now, "stream_files_to_revenue")
+
+
+def current_revenue(spark: SparkSession, revenue_root: str) -> DataFrame:
+    """``date, revenue, lines`` after the last finished micro-batch of :func:`stream_files_to_revenue`."""
+    last = finished_folders(spark, f"{revenue_root}/batch-*")[-1:]
+    totals = spark.read.schema(REVENUE_TOTALS).parquet(*last) if last else spark.createDataFrame([], REVENUE_TOTALS)
+    return totals.select("date", money_to_double("amount").alias("revenue"), "lines")
+
+
 def stream_customer_dim(staged_stream: DataFrame, target_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the customer dimension from a stream of staging lines.
 
