@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.storage import row_key, stored
+from tillwise.llm.storage import filter_by_keys, row_key, stored
 
 UNITS = ("mm cm km mi ft kg mg lb oz ml cl gal hrs hours hour min minutes minute sec seconds second days day weeks week months month "
          "years year dollars euros pounds cents percent meters metres miles feet inches litres liters grams kilograms degrees").split()
@@ -83,7 +83,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 8, share:
     found = stored(spots.groupBy("row_key").agg(F.collect_set("run").alias("runs")), "spots")
 
     # The words of the few documents with a hit; exploding an array of one keeps them from being split again for each run.
-    held = keyed.join(found, "row_key").dropDuplicates(["row_key"]).select(
+    held = filter_by_keys(keyed, found, "row_key", keep=True).join(found, "row_key").dropDuplicates(["row_key"]).select(
         "doc_id", "row_key", "runs", F.explode(F.array(marked_words(F.col("text")))).alias("words"))
     parts = F.transform("runs", lambda r: F.struct(r["at"].alias("at"), r["window"].alias("window"), F.slice("words", r["at"] + 1, r["n"]).alias("doc_part")))
     hits = held.select("doc_id", "row_key", F.inline(parts)).join(wanted, "window")

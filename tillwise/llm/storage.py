@@ -58,6 +58,17 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], size: str) -
     return rows.join(common, keys).unionByName(rows.join(common.select(keys), keys, "left_anti").join(others, keys))
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, keep: bool, most_broadcast: int = 5_000_000) -> DataFrame:
+    """``rows`` whose ``key`` is (``keep``) or is not in the table ``keys`` of different keys of eight bytes.
+
+    Up to ``most_broadcast`` keys are broadcast, so that long rows stay where
+    they are; beyond that both sides are shuffled.
+    """
+    keys = keys.select(key)
+    few = keys.limit(most_broadcast + 1).count() <= most_broadcast
+    return rows.join(F.broadcast(keys) if few else keys, key, "left_semi" if keep else "left_anti")
+
+
 def row_key() -> Column:
     """Tells documents apart by ``doc_id`` and ``text``, whichever of them is null or repeated."""
     return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("?")), F.coalesce("text", F.lit("\u0000")))
