@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillwise.llm.fixity import damaged_records
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import id_type, pack_documents
 from tillwise.llm.sharding import shard_groups
 from tillwise.llm.vector_search import nearest
 
@@ -34,6 +34,15 @@ def test_pieces_cover_every_token_once_and_fill_sequences(spark):
     assert pack_documents(docs.limit(0), TOKENIZER, end_id=2).count() == 0
 
 
+def test_large_vocabularies_give_the_same_pieces(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+    wide = json.loads(TOKENIZER)
+    wide["model"]["vocab"]["c"] = 70_000
+    assert [id_type(x, 2) for x in (TOKENIZER, json.dumps(wide))] == ["<u2", "<u4"]
+    both = [sorted(tuple(r) for r in pack_documents(docs, x, end_id=2, length=128, classes=16).collect()) for x in (TOKENIZER, json.dumps(wide))]
+    assert both[0] == both[1]
+
+
 def test_groups_stay_whole_and_shards_are_even(spark):
     rows = spark.range(3000).select("id", (F.col("id") % 700).alias("part"), (F.col("id") % 700 + 1).alias("size"))
     got = shard_groups(rows, F.col("part"), F.col("size"), 8).toPandas()

@@ -14,12 +14,14 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
+from tokenizers import Tokenizer
 
 from tillwise.llm.storage import running_start, stored
 from tillwise.llm.text_arrays import add_from_texts
@@ -36,14 +38,12 @@ class WordCache:
     everywhere, so chunks are encoded once and looked up afterwards.
     """
 
-    def __init__(self, definition: str, most: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.most, self.ids = Tokenizer.from_str(definition), most, {}
+    def __init__(self, definition: str, kind: str, most: int = 500_000):
+        self.tokenizer, self.kind, self.most, self.ids = Tokenizer.from_str(definition), kind, most, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         # One at a time: a batch call starts threads of its own, and Spark's tasks already fill the cores.
-        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes() for t in texts]
 
     def __call__(self, text: str) -> bytes:
         if _WHOLE.search(text):
@@ -56,16 +56,25 @@ class WordCache:
         return b"".join(map(self.ids.__getitem__, chunks))
 
 
-def token_ids(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Add ``ids``: little-endian 32-bit token ids of the whole ``text`` (null: empty), then ``end_id``."""
+@lru_cache(maxsize=1)
+def word_cache(definition: str, kind: str) -> WordCache:
+    """The cache of this Python process; Spark's worker processes keep it from one task to the next."""
+    return WordCache(definition, kind)
+
+
+def id_type(definition: str, end_id: int) -> str:
+    """Little-endian type that holds all ids of a tokenizer: 16 bits if they are enough, else 32."""
+    return "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def token_ids(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
+    """Add ``ids``: token ids of the whole ``text`` (null: empty) as numbers of type ``kind``, then ``end_id``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<u4").tobytes()
-    held: list[WordCache] = []
+    end = np.array([end_id], kind).tobytes()
 
     def encode(texts: list[str | None]) -> list[list[bytes]]:
-        if not held:
-            held.append(WordCache(shared.value))
-        return [[held[0](t or "") + end for t in texts]]
+        cache = word_cache(shared.value, kind)
+        return [[cache(t or "") + end for t in texts]]
 
     return add_from_texts(docs, {"ids": BinaryType()}, encode)
 
@@ -123,8 +132,9 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, length: int =
     table gives no piece; other columns are ignored.
     """
     spark, unit = docs.sparkSession, length // classes
-    base = stored(token_ids(docs.select("doc_id", "text"), definition, end_id).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), (F.octet_length("ids") / 4).cast("long").alias("tokens"), "ids"), "tokens")
+    kind = id_type(definition, end_id)
+    base = stored(token_ids(docs.select("doc_id", "text"), definition, end_id, kind).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), (F.octet_length("ids") / np.dtype(kind).itemsize).cast("long").alias("tokens"), "ids"), "tokens")
     rest = F.col("tokens") % length
     sized = base.select("row", F.floor(F.col("tokens") / length).alias("full"), rest.alias("rest"),
                         F.floor(rest / unit).cast("int").alias("class"))
@@ -159,7 +169,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, length: int =
         for batch in batches:
             pieces: list[tuple] = []
             for i, r in enumerate(batch.drop_columns(["doc_id"]).to_pylist()):
-                ids = memoryview(r["ids"])
+                ids = memoryview(np.frombuffer(r["ids"], kind).astype("<u4").tobytes())
                 at = [(k * length, length, r["full_id"] + k, 0) for k in range(r["full"])]
                 if r["kept"]:
                     at.append((r["full"] * length, r["kept"], r["sequence_id"], r["offset"]))
@@ -173,5 +183,5 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, length: int =
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(columns[0]), *columns[1:]], names=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return base.join(loose, "row").mapInArrow(cut, f"doc_id {kind}, {', '.join(f'`{n}` long' for n in names[1:])}")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return base.join(loose, "row").mapInArrow(cut, f"doc_id {key}, {', '.join(f'`{n}` long' for n in names[1:])}")
