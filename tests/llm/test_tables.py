@@ -64,6 +64,12 @@ def test_audit_names_every_damaged_record(spark):
     assert damaged_records(left.limit(0), left.limit(0)).count() == 0
 
 
+def test_audit_sees_a_changed_copy_at_a_shared_offset(spark):
+    sides = [spark.createDataFrame([(1, 0, x) for x in rows], "archive int, offset long, payload string") for rows in ("aab", "abb", "baa")]
+    assert [r.state for r in damaged_records(sides[0], sides[1]).collect()] == ["changed"]
+    assert damaged_records(sides[0], sides[2]).count() == 0
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     vectors = np.random.default_rng(3).normal(size=(2000, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, None), (5050, [0.0] * 16), (5100, [float("nan")] * 16)]

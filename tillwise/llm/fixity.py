@@ -23,7 +23,7 @@ def range_tree(records: DataFrame, height: int, leaf_bytes: int = 1 << 20, fanou
     """
     digest = F.sha2(F.coalesce(F.concat(F.lit("+").cast("binary"), F.col("payload").cast("binary")), F.lit("-").cast("binary")), 256)
     level = records.select("archive", F.col("offset").cast("long").alias("node"), digest.alias("hash"))
-    levels = [stored(level.groupBy("archive", "node").agg(F.array_join(F.array_sort(F.collect_set("hash")), "").alias("hash"),
+    levels = [stored(level.groupBy("archive", "node").agg(F.array_join(F.array_sort(F.collect_list("hash")), "").alias("hash"),
                                                           F.count("*").alias("n")).select(
         "archive", "node", F.sha2(F.concat_ws(":", "n", "hash"), 256).alias("hash")), "records")]
     for width in [leaf_bytes, *[fanout] * height]:
