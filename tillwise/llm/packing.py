@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from tillwise.llm.storage import running_start, stored
-from tillwise.llm.text_arrays import add_from_texts
+from tillwise.llm.text_arrays import add_from_texts, chunks
 
 #: Characters that Python takes for white space and the tokenizer does not, or whose lower case depends on neighbours,
 #: and the start of special tokens.
@@ -38,22 +38,37 @@ class WordCache:
     everywhere, so chunks are encoded once and looked up afterwards.
     """
 
-    def __init__(self, definition: str, kind: str, most: int = 500_000):
-        self.tokenizer, self.kind, self.most, self.ids = Tokenizer.from_str(definition), kind, most, {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        # One at a time: a batch call starts threads of its own, and Spark's tasks already fill the cores.
-        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.kind).tobytes() for t in texts]
-
-    def __call__(self, text: str) -> bytes:
-        if _WHOLE.search(text):
-            return self._encode([text])[0]
-        chunks = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
-        if new := list(set(chunks).difference(self.ids)):
-            if len(self.ids) > self.most:
-                self.ids, new = {}, list(set(chunks))
-            self.ids.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.ids.__getitem__, chunks))
+    def __init__(self, definition: str, kind: str, most: int = 400_000):
+        self.tokenizer, self.kind, self.most = Tokenizer.from_str(definition), kind, most
+        # When ``ids`` is full it becomes ``old``; words still in use return from there.
+        self.ids: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        # One text a call: a batch call starts threads of its own, and Spark's tasks already fill the cores.
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        return np.array(found.ids, self.kind), found.offsets
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode a few words in one call, which costs less than one each, and cut the ids where the next word begins."""
+        ids, offsets = self._encode(" ".join(words))
+        ends = np.cumsum([len(w) + 1 for w in words])
+        cuts = np.searchsorted([begin for begin, _ in offsets], ends) * ids.itemsize
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, cuts.tolist(), strict=True):
+            self.ids[word], begin = data[begin:end], end
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of a few texts, whose new words are learned together."""
+        if len(self.ids) > self.most:
+            self.old, self.ids = self.ids, {}
+        split = [None if _WHOLE.search(t) else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower().split() for t in texts]
+        missing = set().union(*(words for words in split if words)).difference(self.ids)
+        self.ids.update((w, self.old[w]) for w in missing if w in self.old)
+        new = [w for w in missing if w not in self.ids]
+        for begin in range(0, len(new), 64):
+            self._learn(new[begin : begin + 64])
+        return [self._encode(t)[0].tobytes() if words is None else b"".join(map(self.ids.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +89,8 @@ def token_ids(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataF
 
     def encode(texts: list[str | None]) -> list[list[bytes]]:
         cache = word_cache(shared.value, kind)
-        return [[cache(t or "") + end for t in texts]]
+        plain = [t or "" for t in texts]
+        return [[ids + end for part in chunks(plain, 200_000) for ids in cache(plain[part])]]
 
     return add_from_texts(docs, {"ids": BinaryType()}, encode)
 
