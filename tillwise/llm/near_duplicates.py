@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from tillwise.llm.storage import row_key, stored
+from tillwise.llm.storage import filter_by_keys, row_key, stored
 from tillwise.llm.text_arrays import add_from_texts, chunks, mix, word_hashes
 
 TILE = 2000
@@ -194,17 +194,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     or have no words stand alone.  Equal texts are compared once.
     """
     length = prefix_length(threshold, trees, recall)
-    rows = stored(sketches(docs.select("doc_id", "text", row_key().alias("row_key")), trees, length, words).drop("text"), "sketches")
+    rows = stored(sketches(docs.select("doc_id", "text", row_key().alias("row_key")), trees, length, words).drop("text")
+                  .withColumn("row", F.monotonically_increasing_id()), "sketches")
     nodes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("first")), "nodes")
+        F.count("*").alias("copies"), F.min("row").alias("row"), F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("first")), "nodes")
     buckets = rows.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))
     leaders = buckets.groupBy("key").agg(
         F.min(F.struct(F.xxhash64("key", "node").alias("h"), "node"))["node"].alias("leader"), F.min("node").alias("low"), F.max("node").alias("high"))
     led = leaders.where("low <> high").select("key", "leader")
     pairs = stored(buckets.join(led, "key").where("node <> leader").groupBy("node", "leader").agg(F.collect_set("key").alias("keys")), "pairs")
     needed = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    signs = stored(rows.select("node", "mins", "shingles").join(needed, "node", "left_semi").groupBy("node").agg(
-        F.first("mins").alias("mins"), F.first("shingles").alias("shingles")), "signs")
+    # One row of each text that has company; its sketch is read where it lies.
+    signs = filter_by_keys(rows.select("row", "node", "mins", "shingles"), stored(nodes.join(needed, "node", "left_semi").select("row"), "needed"), "row", keep=True)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -101,7 +101,7 @@ def learn_quality(labelled: DataFrame, features: int = 256, width: float = 4.0,
 
     A quarter of the rows is kept from the ridge fit and calibrates the scores.
     Give a sample of bounded size (see :func:`labelled_sample`); an empty one
-    raises ``ValueError``.
+    gives a model that scores every text 0.5.
     """
     rows = labelled.select("text", F.col("quality").cast("double").alias("quality")).where("quality IS NOT NULL")
     measured = add_from_texts(rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4))), {"_stats": ArrayType(DoubleType())},
@@ -110,7 +110,8 @@ def learn_quality(labelled: DataFrame, features: int = 256, width: float = 4.0,
     means = rows.select(*(F.col("_stats")[i].alias(f"s{i}") for i in range(len(STATISTICS)))).agg(
         *(f(f"s{i}") for f in (F.avg, F.stddev_pop) for i in range(len(STATISTICS)))).first()
     if means[0] is None:
-        raise ValueError("there are no labelled rows")
+        n = len(STATISTICS)
+        return QualityModel(np.zeros(n), np.ones(n), np.zeros((n, 1)), np.zeros(1), np.zeros(2), np.zeros(1), np.full(1, 0.5))
     centre, spread = np.array(means, float).reshape(2, -1)
     random = np.random.default_rng(seed)
     model = QualityModel(centre, np.where(spread > 1e-9, spread, 1), random.normal(0, 1 / width, (len(centre), features)),

@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 CHUNK_CHARS = 1_000_000
-_TABLE = 0x20000
+#: No code point above has a letter, a digit or white space.
+_TABLE = 0x40000
 _BASE = 0x9E3779B97F4A7C15
 _WORD = np.uint64
 
@@ -40,10 +41,8 @@ def lower_table() -> np.ndarray:
 @cache
 def kind_table() -> np.ndarray:
     """0 other, 1 letter, 2 digit, 3 white space, by code point; the last entry stands for all above."""
-    kinds = np.fromiter((1 if c.isalpha() else 2 if c.isdigit() else 3 if c.isspace() else 0
-                         for c in map(chr, range(_TABLE))), np.uint8, _TABLE)
-    kinds[-1] = 1
-    return kinds
+    return np.fromiter((1 if c.isalpha() else 2 if c.isdigit() else 3 if c.isspace() else 0
+                        for c in map(chr, range(_TABLE))), np.uint8, _TABLE)
 
 
 @cache
@@ -65,6 +64,25 @@ def chunks(texts: Sequence[str], limit: int = CHUNK_CHARS) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def pieces(texts: Sequence[str], limit: int = CHUNK_CHARS) -> tuple[list[str], np.ndarray]:
+    """Pieces of at most ``limit`` characters that make up the texts, and which text each is from.
+
+    A cut falls between words, unless the last thousand characters before it hold no space.
+    """
+    out, owner = [], []
+    for i, text in enumerate(texts):
+        begin = 0
+        while len(text) - begin > limit:
+            space = text.rfind(" ", begin + limit - 1000, begin + limit)
+            end = space + 1 if space > begin else begin + limit
+            out.append(text[begin:end])
+            owner.append(i)
+            begin = end
+        out.append(text[begin:])
+        owner.append(i)
+    return out, np.array(owner, np.int64)
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all texts, a line break after each, and where each text starts (and the end)."""
     codes = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
