@@ -16,7 +16,7 @@ from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.packing import pack_documents
 from tillwise.llm.quality import labelled_sample, learn_quality, score_quality
 from tillwise.llm.queries import held_out, tokenizer_definition
-from tillwise.llm.storage import row_key, stored
+from tillwise.llm.storage import filter_by_keys, row_key, stored
 from tillwise.llm.surrogates import replace_personal_data
 from tillwise.sources.tables import read_table
 
@@ -30,16 +30,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-duplicates: the one with the smallest ``doc_id``."""
-    classes = near_duplicate_classes(docs)
-    copies = stored(classes.where("row_key <> class_key").select("row_key").distinct(), "copies")
+    found = near_duplicate_classes(docs).groupBy("row_key").agg(F.bool_or(F.col("row_key") != F.col("class_key")).alias("copy"), F.count("*").alias("n"))
+    several = stored(found.where("copy OR n > 1"), "copies")
     keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
+    repeated = filter_by_keys(keyed, several.where("NOT copy"), "row_key", keep=True).dropDuplicates(["row_key"])
+    return filter_by_keys(keyed, several, "row_key", keep=False).unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, not even one with other numbers, names or units."""
     leaks = stored(contaminated(docs, read_table(spark, data_dir, "benchmark")).select("row_key").distinct(), "leaks")
-    return docs.withColumn("row_key", row_key()).join(leaks, "row_key", "left_anti").select(docs.columns)
+    return filter_by_keys(docs.withColumn("row_key", row_key()), leaks, "row_key", keep=False).select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
