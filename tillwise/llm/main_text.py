@@ -1,16 +1,19 @@
-"""Main text of web pages: markup first, and a host's repeated strings where markup says nothing.
+"""Main text of web pages: what markup leaves, without the strings that a host repeats on most of its pages.
 
 Blocks inside an article are its text, and blocks inside menus, footers and the
-like are not.  All other blocks of a page without an article are token streams:
-strings of tokens that stand on several different pages of the host are
-boilerplate, and what they do not cover is kept.  They are found as in a suffix
-array that is sorted by the first tokens only, and whose ranges are spread over
-the cluster.
+like are not.  What is left of each page is a stream of tokens.  Strings that
+stand on a large share of the host's different pages are boilerplate; they are
+removed and the rest is kept.  They are found as in a suffix array that is
+sorted by the first tokens only, and whose ranges are spread over the cluster:
+all suffixes inside a longer repeated string are repeated too, so together they
+cover it whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,6 +33,27 @@ HEAD = frozenset("base link meta noscript script style template title".split())
 #: Whole names in a class, id or role that mark an element as no part of the main text.
 MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu modal nav navbar "
                   "navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
+#: Marks that only stand for themselves: as part of a longer name they are also used for headings and for all kinds of boxes.
+WHOLE_MARKS = frozenset("ad ads banner header modal notice widget".split())
+#: What follows a mark in the name of the element that holds it, as in "comment-list".
+HOLDERS = frozenset("area banner bar block body box buttons container content form icons inner items links list menu modal notice overlay panel popup "
+                    "section text thread widget wrap wrapper".split())
+#: What stands before "header" in the name of a page's own header.
+PAGE_PARTS = frozenset("global main masthead page site top".split())
+
+
+@lru_cache(100_000)
+def marks_boilerplate(name: str) -> bool:
+    """Whether a class, id or role says that its element is no main text: "comments", "main-nav", "cookie-banner", but not "no-sidebar"."""
+    parts = re.split(r"[-_]+", name)
+    if name in MARKS:
+        return True
+    if len(parts) < 2 or parts[0] in ("has", "hide", "is", "no", "with", "without"):
+        return False
+    if parts[-1] == "header":
+        return parts[-2] in PAGE_PARTS
+    own = MARKS - WHOLE_MARKS
+    return parts[-1] in own or (parts[-1] in HOLDERS and parts[-2] in own)
 
 
 class _Blocks(HTMLParser):
@@ -84,7 +108,7 @@ class _Blocks(HTMLParser):
         hidden = (tag in BOILERPLATE or (tag == "header" and not self.inside) or any(k == "hidden" for k, _ in attrs))
         # An article inside another is a comment on it or the like, so only there a name can hide it.
         main = article and not self.counts.get("article")
-        marked = tag not in ("html", "body") and not main and not words.isdisjoint(MARKS)
+        marked = tag not in ("html", "body") and not main and any(map(marks_boilerplate, words))
         if main:
             self.kept.update(self.marked)
         if marked:
@@ -111,6 +135,8 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     """Blocks of a page outside marked boilerplate, and whether an article holds them all."""
     parser = _Blocks()
     parser.feed(html)
+    if parser.rawdata.startswith("<!--"):  # a comment without an end hides the rest
+        parser.rawdata = ""
     parser.close()
     parser.end_block()
     blocks = parser.texts()
@@ -118,15 +144,15 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
     return (article, True) if article else ([text for text, _ in blocks], False)
 
 
-def prefixes(blocks: list[str], depth: int) -> list[tuple[int, int, int]]:
-    """Each suffix of each block's tokens, as its place and a hash of its first ``depth`` tokens.
+def prefixes(blocks: list[str], depth: int | None) -> list[tuple[int, int, int]]:
+    """Each suffix of each block's tokens, as its place, and size and hash of its first ``depth`` tokens.
 
-    Suffixes shorter than that are left out, unless they are a whole block.
+    Suffixes shorter than that are left out, unless they are a whole block.  Without ``depth`` there are only whole blocks.
     """
     out, place = [], 0
     for block in blocks:
         tokens = block.split(" ")
-        size = min(depth, len(tokens))
+        size = min(depth or len(tokens), len(tokens))
         out += [(place + i, size, xxhash.xxh64_intdigest(" ".join(tokens[i : i + size])) - (1 << 63)) for i in range(len(tokens) - size + 1)]
         place += len(tokens)
     return out
@@ -143,42 +169,48 @@ def _uncovered(blocks: list[str], runs: list[tuple[int, int]]) -> str:
     return "\n".join(filter(None, out))
 
 
-def main_text(pages: DataFrame, depth: int = 8, most_frequent: int = 100_000) -> DataFrame:
+def main_text(pages: DataFrame, depth: int = 8, least_share: float = 0.5, least_pages: int = 4, most_frequent: int = 100_000) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     White space inside a block becomes one space and blocks are joined by a line
-    break.  On a page without an article, strings of ``depth`` tokens (or whole
-    shorter blocks) that another page of the host also has are left out; pages
-    with equal text count as one.  A null or empty page has an empty text;
-    repeated rows and null ids or addresses are kept; other columns are ignored.
+    break.  Strings of ``depth`` tokens or more, and whole shorter blocks, are left
+    out if at least ``least_pages`` pages of the host and ``least_share`` of all its
+    pages have them; pages with equal text count as one.  Inside an article only
+    whole blocks are.  A null or empty page has an empty text; repeated rows and
+    null ids or addresses are kept; other columns are ignored.
     """
     def parse(pages: list[str | None]) -> tuple[list, list]:
         found = [page_blocks(p or "") for p in pages]
         return [b for b, _ in found], [a for _, a in found]
 
+    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1)))
     parsed = add_from_texts(pages.select("page_id", "url", F.col("html").alias("text")), {"blocks": ArrayType(StringType()), "article": BooleanType()}, parse)
-    parsed = stored(parsed.drop("text").withColumn("row", F.monotonically_increasing_id()), "blocks")
-    unclear = parsed.where("NOT article AND size(blocks) > 0")
+    parsed = stored(parsed.drop("text").withColumns({"row": F.monotonically_increasing_id(), "host": host, "same": F.xxhash64("blocks")}), "blocks")
+    hosts = stored(parsed.where("size(blocks) > 0").select("host", "same").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+                   .where(F.col("all_pages") >= least_pages), "hosts")
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, host, same, blocks in zip(batch["row"], batch["host"], batch["same"], batch["blocks"], strict=True):
-                found = pd.DataFrame(prefixes(list(blocks), depth), columns=["place", "size", "prefix"])
+            for row, host, same, article, blocks in batch.itertuples(index=False):
+                found = pd.DataFrame(prefixes(list(blocks), None if article else depth), columns=["place", "size", "prefix"])
                 yield found.assign(row=row, host=host, same=same)[["row", "host", "same", "place", "size", "prefix"]]
 
-    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1)))
-    array = stored(unclear.select("row", host.alias("host"), F.xxhash64("blocks").alias("same"), "blocks").mapInPandas(
+    array = stored(parsed.where("size(blocks) > 0").join(hosts, "host", "left_semi").select("row", "host", "same", "article", "blocks").mapInPandas(
         suffixes, "row long, host long, same long, place int, size int, prefix long"), "suffixes")
     key = ["host", "size", "prefix"]
-    ranges = stored(array.groupBy(*key).agg(F.count("*").alias("n"), F.min("same").alias("low"), F.max("same").alias("high"))
-                    .where("low <> high").select(*key, "n"), "ranges")
+    ranges = stored(array.groupBy(*key, "same").agg(F.count("*").alias("n")).groupBy(*key).agg(F.count("*").alias("pages"), F.sum("n").alias("n"))
+                    .where(F.col("pages") >= least_pages).join(hosts, "host").where(F.col("pages") >= least_share * F.col("all_pages")).select(*key, "n"), "ranges")
     # At most ``most_frequent`` ranges can hold that share of all suffixes, so these are safe to broadcast.
     frequent = F.col("n") * most_frequent >= array.count()
     repeated = array.join(F.broadcast(ranges.where(frequent)), key, "left_semi").unionByName(array.join(ranges.where(~frequent), key, "left_semi"))
     runs = stored(repeated.groupBy("row").agg(F.collect_list(F.struct("place", "size")).alias("runs")), "runs")
 
-    cut = F.udf(lambda blocks, runs: _uncovered(blocks, runs), StringType())
-    plain = parsed.join(runs, "row", "left_anti").withColumn("text", F.array_join("blocks", "\n"))
-    cleaned = parsed.join(runs, "row").withColumn("text", cut("blocks", "runs"))
-    columns = ["page_id", "url", "text", F.length("text").cast(LongType()).alias("n_chars")]
-    return plain.select(*columns).unionByName(cleaned.select(*columns))
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [_uncovered(list(b), [(r["place"], r["size"]) for r in found]) for b, found in zip(batch["blocks"], batch["runs"], strict=True)]
+            yield batch[["page_id", "url"]].assign(text=texts)
+
+    plain = parsed.join(runs, "row", "left_anti").withColumn("text", F.array_join("blocks", "\n")).select("page_id", "url", "text")
+    shown = parsed.join(runs, "row").select("page_id", "url", "blocks", "runs")
+    cleaned = shown.mapInPandas(cut, plain.schema)
+    return plain.unionByName(cleaned).withColumn("n_chars", F.length("text").cast(LongType()))
