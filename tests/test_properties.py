@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillwise.functions import money_sum, money_to_double
+from tillwise.functions.expressions import epoch_day, from_epoch_day
 from tillwise.operators import aggregates as agg
 from tillwise.operators import filters as flt
 from tillwise.operators.facts import fact_sales
@@ -85,3 +86,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert snapshot() == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_epoch_days_and_back(spark):
+    days = {dt.date(1970, 1, 1): 0, dt.date(1969, 12, 31): -1, dt.date(2012, 2, 29): 15399, None: None}
+    got = spark.createDataFrame([(d,) for d in days], "d date").select("d", epoch_day("d").alias("n")).withColumn("back", from_epoch_day("n")).collect()
+    assert {r.d: r.n for r in got} == days and all(r.back == r.d for r in got)
