@@ -26,6 +26,7 @@ def test_one_person_keeps_one_name_in_all_its_forms(rewrite):
 @pytest.mark.parametrize(("text", "kept", "gone"), [
     ("My name is John Smith.", r"My name is \w+[nrs] \w+\.", "John Smith"),
     ("Г-жа Анна Петрова и Петрова", r"Г-жа [а-яА-Я]+а [а-яА-Я]+ и [а-яА-Я]+", "Анна Петрова"),
+    ("Меня зовут Иван Петров", r"Меня зовут [а-яА-Я]+[нрс] [а-яА-Я]+", "Иван Петров"),
     ("Κος Νίκος Παππάς", r"Κος [α-ωΑ-Ως]+ς [α-ωΑ-Ως]+", "Νίκος Παππάς"),
     ("Prof. J. R. O'Neill-Li wrote", r"Prof\. J\. R\. \w+ wrote", "O'Neill-Li"),
     ("from 2001:db8::1 to fe80::", r"from [\da-f]{4}:[\da-f]{3}::\d to [\da-f]{4}::", "2001:db8::1 fe80::"),

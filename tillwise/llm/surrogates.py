@@ -40,7 +40,9 @@ KEY_HEADER = r"^(-----BEGIN [A-Z ]*-----(?:\s*Proc-Type: [\dA-Z,]+\s+DEK-Info: [
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Г-жа|Κα", "m": "Mr|Herr|Monsieur|Señor|Sr|Г-н|Κος", "": "Dr|Prof"}
 PHRASES = "my name is|mein Name ist|ich heiße|je m'appelle|me llamo|mi nombre es|меня зовут|με λένε"
 NAME_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
-BEFORE_NAME = rf"(?<![\p{{L}}\p{{N}}])(?:(?:(?:{'|'.join(TITLES.values())})\.? )+|(?i:{PHRASES}) )(?:\p{{Lu}}\. ?)*"
+#: The letters that these begin with let a search pass over most words at once.
+FIRST_LETTERS = "".join(sorted({x[0] for t in TITLES.values() for x in t.split("|")} | {c for x in PHRASES.split("|") for c in (x[0], x[0].upper())}))
+BEFORE_NAME = (rf"(?=[{FIRST_LETTERS}])(?<![\p{{L}}\p{{N}}])(?:(?:(?:{'|'.join(TITLES.values())})\.? )+|(?iu:{PHRASES}) )(?:\p{{Lu}}\. ?)*")
 NAMED = rf"{BEFORE_NAME}{NAME_WORD}(?: (?:\p{{Lu}}\. )?{NAME_WORD}){{0,2}}"
 #: Given names that the last letter would put on the wrong side: a, а, я, α, η and ω end women's names, all else men's.
 OTHER_FEMALE = ("Alice Anne Beatrice Carmen Catherine Charlotte Claire Edith Elizabeth Ellen Emily Esther Grace Helen Ingrid Isabel Jane Jennifer Joan "
