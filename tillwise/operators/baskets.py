@@ -9,22 +9,39 @@ from tillwise.functions import is_valid_sale
 from tillwise.sources.tables import stored
 
 
+def _basket_items(lines: DataFrame) -> DataFrame:
+    """The different stock codes on the valid lines of each invoice."""
+    keyed = is_valid_sale() & F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull()
+    return stored(lines.where(keyed).select("invoiceno", F.col("stockcode").alias("code")).distinct(), "basket-items")
+
+
 def products_bought_together(lines: DataFrame, min_baskets: int = 100) -> DataFrame:
-    """Pairs of stock codes that share at least ``min_baskets`` invoices, with support, confidence and lift.
+    """Pairs of stock codes that share at least ``min_baskets`` invoices, with support, confidence and lift."""
+    items = _basket_items(lines)
+    total = items.select("invoiceno").distinct().count()
+    return _count_pairs(items, min_baskets).select(
+        "code_a", "code_b", "baskets", (F.col("baskets") / total).alias("support"), (F.col("baskets") / F.col("n_a")).alias("confidence_ab"),
+        (F.col("baskets") / F.col("n_b")).alias("confidence_ba"), (F.col("baskets") / F.col("n_a") / (F.col("n_b") / total)).alias("lift"))
+
+
+def pair_counts(lines: DataFrame, min_baskets: int = 100) -> DataFrame:
+    """``code_a, code_b, baskets, n_a, n_b``: invoices with both codes, and with each, for pairs that share ``min_baskets``."""
+    return _count_pairs(_basket_items(lines), min_baskets).select("code_a", "code_b", "baskets", "n_a", "n_b")
+
+
+def _count_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs that share at least ``min_baskets`` of the baskets in ``items``, with the baskets of both and of each.
 
     Codes in fewer baskets are left out before pairs are formed.  The largest
     baskets, fewer than ``min_baskets``, form no pairs at all: alone they cannot
     make a pair frequent, so pairs come from the other baskets, and a bit per
     large basket on each code tells how many of them a pair adds.
     """
-    keyed = is_valid_sale() & F.col("invoiceno").isNotNull() & F.col("stockcode").isNotNull()
-    items = stored(lines.where(keyed).select("invoiceno", F.col("stockcode").alias("code")).distinct(), "basket-items")
-    total = items.select("invoiceno").distinct().count()
     codes = stored(items.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets), "frequent-codes")
     common = items.join(codes.select("code"), "code", "left_semi")
     sizes = common.groupBy("invoiceno").agg(F.count("*").alias("n"))
     largest = [r["invoiceno"] for r in sizes.orderBy(F.desc("n"), "invoiceno").limit(min(63, min_baskets - 1)).collect()]
-    numbered = F.broadcast(lines.sparkSession.createDataFrame([(x, 1 << i) for i, x in enumerate(largest)], "invoiceno string, bit bigint"))
+    numbered = F.broadcast(items.sparkSession.createDataFrame([(x, 1 << i) for i, x in enumerate(largest)], "invoiceno string, bit bigint"))
     bits = common.join(numbered, "invoiceno").groupBy("code").agg(F.bit_or("bit").alias("bits"))
     codes = codes.join(bits, "code", "left").select("code", "n", F.coalesce("bits", F.lit(0)).alias("bits"))
 
@@ -35,6 +52,4 @@ def products_bought_together(lines: DataFrame, min_baskets: int = 100) -> DataFr
     sides = [codes.select(*(F.col(c).alias(f"{c}_{side}") for c in codes.columns)) for side in "ab"]
     counted = pairs.join(sides[0], "code_a").join(sides[1], "code_b").withColumn(
         "baskets", F.col("n") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
-    return counted.where(F.col("baskets") >= min_baskets).select(
-        "code_a", "code_b", "baskets", (F.col("baskets") / total).alias("support"), (F.col("baskets") / F.col("n_a")).alias("confidence_ab"),
-        (F.col("baskets") / F.col("n_b")).alias("confidence_ba"), (F.col("baskets") / F.col("n_a") / (F.col("n_b") / total)).alias("lift"))
+    return counted.where(F.col("baskets") >= min_baskets)

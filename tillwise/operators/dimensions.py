@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from tillwise.functions import latest_value
 
 
+def _latest_by_key(lines: DataFrame, key: str, value: str, out_key: str, out_value: str) -> DataFrame:
+    """Per key the value of its latest line.
+
+    Lines are first reduced to one row per key, value and ingest stamp by a hash
+    aggregation; only these few rows are compared as wholes, which needs a sort.
+    """
+    stamps = lines.groupBy(F.col(key).alias(out_key), F.col(value).alias(out_value), "ingested_at").agg(F.max("invoicedate").alias("invoicedate"))
+    return stamps.groupBy(out_key).agg(latest_value(out_value, "ingested_at", "invoicedate").alias(out_value))
+
+
 def batch_dim_customer(lines: DataFrame, key: str = "customerid", value: str = "country",
                        out_key: str = "CustomerID", out_value: str = "customer_country") -> DataFrame:
     """One country per known customer of a batch, taken before validity filtering.
@@ -22,11 +32,7 @@ def batch_dim_customer(lines: DataFrame, key: str = "customerid", value: str = "
     The country is the one of the line with the latest ``ingested_at``, then
     latest ``invoicedate``, then greatest country, NULLs last at each step.
     """
-    return (
-        lines.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias(out_key))
-        .agg(latest_value(value, "ingested_at", "invoicedate").alias(out_value))
-    )
+    return _latest_by_key(lines.where(F.col(key).isNotNull()), key, value, out_key, out_value)
 
 
 def batch_dim_product(lines: DataFrame, key: str = "stockcode", value: str = "description",
@@ -36,8 +42,7 @@ def batch_dim_product(lines: DataFrame, key: str = "stockcode", value: str = "de
     Same ordering as :func:`batch_dim_customer`; the description is NULL only
     when every line of the code lacks one.
     """
-    return lines.groupBy(F.col(key).alias(out_key)).agg(
-        latest_value(value, "ingested_at", "invoicedate").alias(out_value))
+    return _latest_by_key(lines, key, value, out_key, out_value)
 
 
 def current_dimension(stored: DataFrame, key: str, value: str, loaded_col: str = "loaded_at") -> DataFrame:

@@ -25,6 +25,7 @@ run carrying the key.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ from tillwise.operators.joins import broadcast_if_small, null_safe_condition
 PAIR = ["invoiceno", "invoicedate"]
 
 
-def resolve_runs(runs: DataFrame) -> DataFrame:
+def resolve_runs(runs: DataFrame, as_requested: bool = False) -> DataFrame:
     """Effective mode and parsed bounds of each requested load.
 
+    With ``as_requested`` the rows keep ``requested_at``, and a replay lets each
+    run see only lines ingested before it.
+
     ``mode`` NULL means incremental.  ``whole_table`` is true when either
     bound is missing; ``time_column`` and ``end_closed`` are then NULL.
     """
@@ -54,6 +58,7 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
         whole.alias("whole_table"),
         F.when(~whole, F.when(mode == BACKFILL, F.lit("invoicedate")).otherwise(F.lit("ingested_at"))).alias("time_column"),
         F.when(~whole, mode == BACKFILL).alias("end_closed"),
+        *(["requested_at"] if as_requested else []),
     )
 
 
@@ -70,14 +75,15 @@ def run_days(resolved: DataFrame, tz: str = "UTC", whole_runs: list[int] | None
     ``whole_runs`` get one row on the ``whole`` axis.
     """
     s, e = local_day("start_ts", tz), local_day("end_ts", tz)
+    seen = [c for c in resolved.columns if c == "requested_at"]
     days = F.when(e >= s, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
     out = resolved.where(~F.col("whole_table")).select(
-        "run_id", "time_column", F.explode(days).alias("day"), "start_ts", "end_ts", "end_closed")
+        "run_id", "time_column", F.explode(days).alias("day"), "start_ts", "end_ts", "end_closed", *seen)
     if whole_runs:
         out = out.unionByName(
             resolved.where(F.col("run_id").isin(list(whole_runs))).select(
                 "run_id", F.lit("whole").alias("time_column"), F.lit(WHOLE_TABLE_DAY).alias("day"),
-                "start_ts", "end_ts", "end_closed"))
+                "start_ts", "end_ts", "end_closed", *seen))
     return out
 
 
@@ -86,6 +92,12 @@ def whole_table_runs(resolved: DataFrame) -> list[int]:
     return [r[0] for r in resolved.where(F.col("whole_table")).select("run_id").collect()]
 
 
+def deciding_whole_runs(resolved: DataFrame, pick: Callable[[list[int]], int]) -> list[int]:
+    """The whole-table runs to match: the one that ``pick`` chooses, or all where each saw only the lines of its time."""
+    whole = whole_table_runs(resolved)
+    return whole if "requested_at" in resolved.columns or not whole else [pick(whole)]
+
+
 def window_candidates(groups: DataFrame, resolved: DataFrame, whole_runs: list[int] | None = None,
                       ingest_col: str = "ingested_at", event_col: str = "invoicedate", tz: str = "UTC") -> DataFrame:
     """``groups`` plus ``run_id``: one row per run whose window contains the group.
@@ -107,6 +119,8 @@ def window_candidates(groups: DataFrame, resolved: DataFrame, whole_runs: list[i
     t = F.col("_t")
     inside = (F.col("time_column") == "whole") | (
         (t >= F.col("start_ts")) & F.when(F.col("end_closed"), t <= F.col("end_ts")).otherwise(t < F.col("end_ts")))
+    if "requested_at" in days.columns:
+        inside = inside & (F.col(ingest_col) < F.col("requested_at"))
     return (
         groups.select(*cols, F.inline(keys))
         .join(days, ["time_column", "day"])
@@ -120,8 +134,7 @@ def replay_fact_lines(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") ->
     valid = lines.where(is_valid_sale("quantity", "unitprice"))
     keys = PAIR + ["ingested_at"]
     groups = valid.select(*keys).distinct()
-    whole = whole_table_runs(resolved)
-    cands = window_candidates(groups, resolved, [min(whole)] if whole else [], tz=tz)
+    cands = window_candidates(groups, resolved, deciding_whole_runs(resolved, min), tz=tz)
     first = Window.partitionBy(*PAIR)
     accepted = (
         cands.withColumn("_first", F.min("run_id").over(first))
@@ -153,8 +166,7 @@ def replay_dimension(lines: DataFrame, resolved: DataFrame, key: str, value: str
     """
     src = lines.where(F.col(key).isNotNull()) if drop_null_key else lines
     groups = src.groupBy(key, "ingested_at", "invoicedate").agg(F.max(value).alias(value))
-    whole = whole_table_runs(resolved)
-    cands = window_candidates(groups, resolved, [max(whole)] if whole else [], tz=tz)
+    cands = window_candidates(groups, resolved, deciding_whole_runs(resolved, max), tz=tz)
     best = F.max(F.struct("run_id", "ingested_at", "invoicedate", value)).getField(value)
     return cands.groupBy(F.col(key).alias(out_key)).agg(best.alias(out_value))
 

@@ -15,6 +15,7 @@ docstring says what it computes.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,17 +29,24 @@ from tillwise.operators import filters as flt
 from tillwise.operators import quality as dq
 from tillwise.operators.baskets import products_bought_together as pairs_in_baskets
 from tillwise.operators.credit_notes import match_credit_notes as matched_credits
+from tillwise.operators.demand import forecast_product_demand as demand_forecast
 from tillwise.operators.facts import fact_sales
+from tillwise.operators.history import customer_country_history as country_periods
+from tillwise.operators.outcomes import customer_features_with_outcome as features_and_outcomes
+from tillwise.operators.outcomes import month_starts
+from tillwise.operators.recommend import recommend_products as recommended
 from tillwise.operators.segments import customer_segments as segments_of
 from tillwise.plans import warehouse as wh
+from tillwise.plans.catch_up import catch_up, missed_days
 from tillwise.plans.ingest import (
     StagingArea, at_utc, ingest_batch, ingest_then_validate, landing_has_files, select_new_lines,
 )
 from tillwise.plans.ingest import ingest_passing_files as stage_passing_files
 from tillwise.plans.nightly import nightly_run
 from tillwise.plans.repair import repair_staging
+from tillwise.plans.run_log import apply_runs
 from tillwise.schemas import (
-    DAILY_REVENUE, DIM_CUSTOMER, DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT, FACT_SALES, FACT_SALES_STORED, STAGING_COLUMNS,
+    DAILY_REVENUE, DIM_CUSTOMER, DIM_CUSTOMER_STORED, DIM_DATE, DIM_PRODUCT, FACT_COLUMNS, FACT_SALES, FACT_SALES_STORED, STAGING_COLUMNS,
     conform_schema,
 )
 from tillwise.session import scratch_path
@@ -46,6 +54,8 @@ from tillwise.sources.csv import malformed_export_lines, parse_export_lines
 from tillwise.sources.parquet import parquet_overwrite, partitioned_write, warehouse_scan
 from tillwise.sources.tables import read_table, read_union, table_path
 
+log = logging.getLogger(__name__)
+
 # The weekly ingestion window used by the upsert, rollup and restatement jobs.
 WEEK_START = "2011-11-01T00:00:00+00:00"
 WEEK_END = "2011-11-08T00:00:00+00:00"
@@ -73,6 +83,11 @@ CALENDAR_START, CALENDAR_END = _dt.date(2010, 1, 1), _dt.date(2030, 1, 1)
 AUDIT_START, AUDIT_END = _dt.date(2009, 1, 1), _dt.date(2013, 1, 1)
 # The trading span checked for days without sales (both ends included).
 TRADING_START, TRADING_END = _dt.date(2010, 1, 1), _dt.date(2011, 12, 31)
+# Monthly feature snapshots, and the whole weeks (from a Monday) that demand is forecast from.
+SNAPSHOTS = month_starts(_dt.date(2010, 4, 1), _dt.date(2011, 10, 1))
+DEMAND_START, DEMAND_END = _dt.date(2010, 1, 4), _dt.date(2011, 12, 26)
+# When the warehouse catches up on missed loads.
+CATCH_UP_AT = _dt.datetime(2012, 1, 1, tzinfo=_dt.timezone.utc)
 # The staging suite.
 STAGING_SUITE = "stage_lines_v1"
 
@@ -597,3 +612,43 @@ def products_bought_together(spark, data_dir):
 def customer_segments(spark, data_dir):
     """Known customers in five segments by recency, frequency and monetary value before 2012."""
     return segments_of(staged(spark, data_dir), RFM_AS_OF, 5)
+
+
+def recommend_products(spark, data_dir):
+    """Five products per known customer that sell together with what they have bought."""
+    return recommended(staged(spark, data_dir), 5)
+
+
+def forecast_product_demand(spark, data_dir):
+    """Units expected of every product in the week after the last whole one of 2011."""
+    return demand_forecast(staged(spark, data_dir), DEMAND_START, DEMAND_END)
+
+
+def customer_features_with_outcome(spark, data_dir):
+    """Monthly customer features as known at the time and the purchases of the next 90 days, written as a Parquet snapshot."""
+    path = scratch_path(spark, "features-with-outcome")
+    rows = features_and_outcomes(staged(spark, data_dir), SNAPSHOTS, 90)
+    parquet_overwrite(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def customer_country_history(spark, data_dir):
+    """Every country that each customer has had, with its dates and sales, written next to the warehouse's dimensions."""
+    w = wh.Warehouse(scratch_path(spark, "warehouse"))
+    rows = country_periods(staged(spark, data_dir))
+    parquet_overwrite(rows, w.country_history_path)
+    return spark.read.schema(rows.schema).parquet(w.country_history_path)
+
+
+def catch_up_missed_loads(spark, data_dir):
+    """Facts that the requested loads missed, added to the warehouse that those loads filled.
+
+    The ingestion days that had been missed are logged.
+    """
+    w, lines = wh.Warehouse(scratch_path(spark, "warehouse")), staged(spark, data_dir)
+    requested = read_table(spark, data_dir, "load_runs").where(F.col("requested_at") < F.lit(CATCH_UP_AT))
+    apply_runs(lines, runs.resolve_runs(requested, as_requested=True), w, runs_per_load=1000)
+    done = catch_up(lines, w, CATCH_UP_AT)
+    for day in missed_days(lines, w, done.load, CATCH_UP_AT).orderBy("day").toLocalIterator():
+        log.warning("%s was missed: %d lines added", day["day"], day["lines"])
+    return w.facts_of_load(spark, done.load).select(*FACT_COLUMNS)

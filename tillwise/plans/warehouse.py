@@ -9,6 +9,7 @@ Layout under one root, where ``N`` numbers the loads from 1::
     dim_product/load=N/             rows (StockCode, product_desc, loaded_at)
     commits/load=N/                 written last: the load counts from here on
     dim_date/                       the calendar
+    customer_country_history/       periods of each customer's countries
     quarantine/                     staging lines the fact load rejected, with reasons
 
 Readers see only committed loads, so facts, revenue and dimensions of a load
@@ -77,6 +78,10 @@ class Warehouse:
     def product_path(self) -> str:
         return f"{self.root}/dim_product"
 
+    @property
+    def country_history_path(self) -> str:
+        return f"{self.root}/customer_country_history"
+
     @property
     def commit_path(self) -> str:
         return f"{self.root}/commits"
@@ -106,6 +111,10 @@ class Warehouse:
         facts = self._committed(spark, self.fact_path, FACT_SALES_STORED)
         return facts if months is None else facts.where(month_filter("yyyymm", months))
 
+    def facts_of_load(self, spark: SparkSession, load: int) -> DataFrame:
+        """Facts that one load added."""
+        return read_parquet_or_empty(spark, f"{self.fact_path}/load={load}", FACT_SALES_STORED)
+
     def revenue(self, spark: SparkSession) -> DataFrame:
         """Stored revenue per day."""
         return self.revenue_lines(spark).drop("lines")
