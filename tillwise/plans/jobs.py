@@ -38,6 +38,7 @@ from tillwise.operators.recommend import recommend_products as recommended
 from tillwise.operators.segments import customer_segments as segments_of
 from tillwise.plans import warehouse as wh
 from tillwise.plans.catch_up import catch_up, missed_days
+from tillwise.plans.corrections import correct_resent_invoices as corrected_by_landed
 from tillwise.plans.ingest import (
     StagingArea, at_utc, ingest_batch, ingest_then_validate, landing_has_files, select_new_lines,
 )
@@ -652,3 +653,9 @@ def catch_up_missed_loads(spark, data_dir):
     for day in missed_days(lines, w, done.load, CATCH_UP_AT).orderBy("day").toLocalIterator():
         log.warning("%s was missed: %d lines added", day["day"], day["lines"])
     return w.facts_of_load(spark, done.load).select(*FACT_COLUMNS)
+
+
+def correct_resent_invoices(spark, data_dir):
+    """Invoices that landed again after they were staged, each with what its correction changed."""
+    parsed = parse_export_lines(landing_lines(spark, data_dir))
+    return corrected_by_landed(parsed, staged(spark, data_dir), scratch_path(spark, "corrected-staging"))
