@@ -32,7 +32,8 @@ PATTERNS = {
     "address": r"\b(?!(?:1[5-9]|20)\d\d )\d{1,5}[a-zA-Z]? (?:\p{Lu}\p{L}+ ){1,3}(?:Street|Road|Avenue|Lane|Drive|Boulevard|Court|Terrace)\b"
                r"|\b\p{Lu}\p{L}+(?:straße|strasse|gasse|platz|weg) \d{1,4}[a-z]?\b",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: No value begins inside a word, so most places of a text are passed over at once.
+ANY = rf"(?!\B\w)(?:{'|'.join(f'(?:{p})' for p in PATTERNS.values())})"
 #: Start of a key block; an encrypted one also names its cipher.
 KEY_HEADER = r"^(-----BEGIN [A-Z ]*-----(?:\s*Proc-Type: [\dA-Z,]+\s+DEK-Info: [\w-]+,)?)"
 
