@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_staging, staging_rows
-from tillwise.operators import reports
+from tillwise.operators import recommend, reports
 from tillwise.operators.baskets import products_bought_together
 from tillwise.operators.credit_notes import match_credit_notes
 from tillwise.operators.segments import customer_segments, weighted_centres
@@ -49,6 +49,34 @@ def test_pairs_are_counted_in_large_baskets_too(spark):
     assert products_bought_together(lines.limit(0)).count() == 0
 
 
+def test_recommendations_try_the_most_similar_pairs_first(spark, monkeypatch):
+    rng = random.Random(5)
+    codes = [f"{i:03d}" for i in range(60)]
+    baskets = [(f"5{i:04d}", i % 40, {codes[(start + rng.randint(0, 9)) % 60] for _ in range(6)}) for i in range(400) for start in [rng.randrange(60)]]
+    baskets.append(("6", 99, set(codes[:-2])))  # a customer for whom hardly anything is new
+    lines = staging(spark, [line(b, c, 1, "2011-01-01 00:00:00", customer) for b, customer, held in baskets for c in sorted(held)])
+    n = {c: sum(c in held for *_, held in baskets) for c in codes}
+    both = {(a, b): sum(a in held and b in held for *_, held in baskets) for a, b in itertools.permutations(codes, 2)}
+    similar = {p: k * k / (n[p[0]] * n[p[1]]) for p, k in both.items() if k >= 3}
+    bought, expected = {}, {}
+    for _, customer, held in baskets:
+        bought.setdefault(customer, set()).update(held)
+    for customer, held in bought.items():
+        scored = {b: min((-s, a) for (a, x), s in similar.items() if x == b and a in held) for b in {b for a, b in similar if a in held} - held}
+        for rank, (code, (below, because)) in enumerate(sorted(scored.items(), key=lambda x: (x[1][0], x[0]))[:5], 1):
+            expected[customer, rank] = code, pytest.approx(-below), because
+    tried, plain = [], recommend._best_new
+
+    def counted(bought, similar, most):
+        tried.append(bought.join(similar, "code").count())
+        return plain(bought, similar, most)
+
+    monkeypatch.setattr(recommend, "_best_new", counted)
+    got = {(r.CustomerID, r["rank"]): (r.StockCode, r.score, r.because_of) for r in recommend.recommend_products(lines, 5, 3).collect()}
+    assert got == expected
+    assert sum(tried) < sum(a in held for held in bought.values() for a, _ in similar) / 2
+
+
 def least_cost(points, k):
     """Smallest sum of squared distances over all ways to split a few points into ``k`` groups."""
     best = np.inf
