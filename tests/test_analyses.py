@@ -49,6 +49,12 @@ def test_pairs_are_counted_in_large_baskets_too(spark):
     assert products_bought_together(lines.limit(0)).count() == 0
 
 
+def test_pairs_are_counted_without_moving_codes_as_text(spark):
+    lines = staging(spark, [line(f"5{i:03d}", c, 1, "2011-01-01 00:00:00") for i in range(9) for c in "ABC"])
+    plan = products_bought_together(lines, min_baskets=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id_a#" in plan and "Aggregate [code_a#" not in plan
+
+
 def test_recommendations_try_the_most_similar_pairs_first(spark, monkeypatch):
     rng = random.Random(5)
     codes = [f"{i:03d}" for i in range(60)]

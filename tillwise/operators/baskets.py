@@ -32,24 +32,26 @@ def pair_counts(lines: DataFrame, min_baskets: int = 100) -> DataFrame:
 def _count_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs that share at least ``min_baskets`` of the baskets in ``items``, with the baskets of both and of each.
 
-    Codes in fewer baskets are left out before pairs are formed.  The largest
-    baskets, fewer than ``min_baskets``, form no pairs at all: alone they cannot
-    make a pair frequent, so pairs come from the other baskets, and a bit per
-    large basket on each code tells how many of them a pair adds.
+    Codes in fewer baskets are left out before pairs are formed.  Baskets hold
+    the codes as numbers in the order of the codes, so that counting pairs moves
+    no text.  The largest baskets, fewer than ``min_baskets``, form no pairs at
+    all: alone they cannot make a pair frequent, so pairs come from the other
+    baskets, and a bit per large basket on each code tells how many of them a
+    pair adds.
     """
-    codes = stored(items.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets), "frequent-codes")
-    common = items.join(codes.select("code"), "code", "left_semi")
-    sizes = common.groupBy("invoiceno").agg(F.count("*").alias("n"))
+    frequent = items.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    codes = stored(frequent.orderBy("code").withColumn("id", F.monotonically_increasing_id()), "frequent-codes")
+    baskets = stored(items.join(codes.select("code", "id"), "code").groupBy("invoiceno").agg(F.sort_array(F.collect_list("id")).alias("ids")), "baskets")
+    sizes = baskets.select("invoiceno", F.size("ids").alias("n"))
     largest = [r["invoiceno"] for r in sizes.orderBy(F.desc("n"), "invoiceno").limit(min(63, min_baskets - 1)).collect()]
     numbered = F.broadcast(items.sparkSession.createDataFrame([(x, 1 << i) for i, x in enumerate(largest)], "invoiceno string, bit bigint"))
-    bits = common.join(numbered, "invoiceno").groupBy("code").agg(F.bit_or("bit").alias("bits"))
-    codes = codes.join(bits, "code", "left").select("code", "n", F.coalesce("bits", F.lit(0)).alias("bits"))
+    bits = baskets.join(numbered, "invoiceno").select(F.explode("ids").alias("id"), "bit").groupBy("id").agg(F.bit_or("bit").alias("bits"))
+    codes = codes.join(bits, "id", "left").select("id", "code", "n", F.coalesce("bits", F.lit(0)).alias("bits"))
 
-    others = common.join(numbered, "invoiceno", "left_anti").groupBy("invoiceno").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    firsts = others.select("codes", F.posexplode("codes").alias("at", "code_a"))
-    pairs = (firsts.select("code_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("code_b"))
-             .groupBy("code_a", "code_b").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets - len(largest)))
+    firsts = baskets.join(numbered, "invoiceno", "left_anti").select("ids", F.posexplode("ids").alias("at", "id_a"))
+    pairs = (firsts.select("id_a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("id_b"))
+             .groupBy("id_a", "id_b").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_baskets - len(largest)))
     sides = [codes.select(*(F.col(c).alias(f"{c}_{side}") for c in codes.columns)) for side in "ab"]
-    counted = pairs.join(sides[0], "code_a").join(sides[1], "code_b").withColumn(
-        "baskets", F.col("n") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    counted = pairs.join(sides[0], "id_a").join(sides[1], "id_b").withColumn(
+        "baskets", F.col("shared") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
     return counted.where(F.col("baskets") >= min_baskets)
