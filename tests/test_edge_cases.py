@@ -41,6 +41,18 @@ def test_known_invoices_are_skipped_whole(spark, lines):
     assert new_invoices(lines, None).count() == 11
 
 
+def test_known_invoices_move_once_and_not_once_per_line(spark):
+    known = spark.range(1000).select(F.lit("A").alias("invoiceno"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = new_invoices(spark.createDataFrame([("A",), ("B",)], "invoiceno string"), known)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    assert "Aggregate" in lines[next(i for i, x in enumerate(lines) if "Join LeftSemi" in x) + 1]
+
+
 def test_incremental_window_is_half_open(lines):
     assert flt.incremental_window(lines, "2012-01-01", "2012-01-02").count() == 8
 
