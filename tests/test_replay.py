@@ -92,6 +92,11 @@ def test_replay_equals_sequential_loads(spark, staged, run_log, sequential, upto
     assert_same_rows([tuple(r) for r in dim.collect()], customers)
 
 
+def test_only_the_last_run_of_a_key_compares_its_lines(spark, staged, run_log):
+    dim = runs.replay_dimension(staged, runs.resolve_runs(run_log), "customerid", "country", "CustomerID", "customer_country")
+    assert "Generate" not in dim._jdf.queryExecution().optimizedPlan().toString()  # no line is repeated for each run
+
+
 def test_window_sizes_match_brute_force(spark, staged, run_log):
     resolved = {r.run_id: r for r in runs.resolve_runs(run_log).collect()}
     lines = staged.collect()

@@ -31,9 +31,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import is_valid_sale, local_day, parse_bound
+from tillwise.operators.dimensions import latest_by_key
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.filters import BACKFILL, INCREMENTAL
 from tillwise.operators.joins import broadcast_if_small, null_safe_condition
+from tillwise.sources.tables import stored
 
 PAIR = ["invoiceno", "invoicedate"]
 
@@ -163,12 +165,17 @@ def replay_dimension(lines: DataFrame, resolved: DataFrame, key: str, value: str
 
     Within a run the value is the one of the line with the latest
     ``ingested_at``, then ``invoicedate``, then greatest value, NULLs last.
+    The last run of each key is found first, so that only lines of its window are compared.
     """
     src = lines.where(F.col(key).isNotNull()) if drop_null_key else lines
-    groups = src.groupBy(key, "ingested_at", "invoicedate").agg(F.max(value).alias(value))
-    cands = window_candidates(groups, resolved, deciding_whole_runs(resolved, max), tz=tz)
-    best = F.max(F.struct("run_id", "ingested_at", "invoicedate", value)).getField(value)
-    return cands.groupBy(F.col(key).alias(out_key)).agg(best.alias(out_value))
+    cands = window_candidates(src.select(key, "ingested_at", "invoicedate"), resolved, deciding_whole_runs(resolved, max), tz=tz)
+    last = cands.groupBy(F.col(key).alias("_key")).agg(F.max("run_id").alias("run_id"))
+    last = stored(last.join(broadcast_if_small(resolved), "run_id"), "last-runs")
+    t = F.when(F.col("time_column") == "ingested_at", F.col("ingested_at")).otherwise(F.col("invoicedate"))
+    inside = F.col("whole_table") | ((t >= F.col("start_ts")) & F.when(F.col("end_closed"), t <= F.col("end_ts")).otherwise(t < F.col("end_ts")))
+    if "requested_at" in resolved.columns:
+        inside = inside & (F.col("ingested_at") < F.col("requested_at"))
+    return latest_by_key(src.join(last, F.col(key).eqNullSafe(F.col("_key"))).where(inside), key, value, out_key, out_value)
 
 
 def run_window_sizes(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:
