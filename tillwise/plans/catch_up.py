@@ -24,4 +24,5 @@ def missed_days(staging: DataFrame, wh: Warehouse, load: int, now: _dt.datetime)
     """``day, lines``: the ingestion days whose lines the catch-up with number ``load`` had to add."""
     added = wh.facts_of_load(staging.sparkSession, load).select(*FACT_PAIR).distinct()
     lines = staging.where(is_valid_sale() & (F.col("ingested_at") < F.lit(now))).withColumnsRenamed({"invoiceno": "InvoiceNo", "invoicedate": "InvoiceDate"})
-    return null_safe_semi_join(lines, added, FACT_PAIR).groupBy(local_day("ingested_at").alias("day")).agg(F.count("*").alias("lines"))
+    counts = lines.groupBy(*FACT_PAIR, local_day("ingested_at").alias("day")).agg(F.count("*").alias("lines"))
+    return null_safe_semi_join(counts, added, FACT_PAIR).groupBy("day").agg(F.sum("lines").alias("lines"))
