@@ -40,6 +40,13 @@ def test_run_log_survives_a_stop_in_the_second_load(spark, tmp_path, stop_at):
     assert_same_rows([tuple(r) for r in wh.customers(spark).collect()], [tuple(r) for r in customers.collect()])
 
 
+def test_lines_stay_where_they_are_when_a_replay_chooses_them(spark, tmp_path):
+    spark.createDataFrame(_lines(), STAGING).write.parquet(str(tmp_path / "staging"))
+    resolved = runs.resolve_runs(spark.createDataFrame([r + (dt.datetime(2011, 3, 1),) for r in RUNS], LOAD_RUNS))
+    chosen = runs.replay_fact_lines(spark.read.parquet(str(tmp_path / "staging")), resolved)
+    assert "Exchange hashpartitioning" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
 def test_revenue_that_disagrees_with_the_facts_is_an_error(spark, tmp_path):
     wh = Warehouse(str(tmp_path / "wh"))
     load_star(edge_staging(spark), wh, None, None, None)

@@ -34,10 +34,11 @@ from tillwise.functions import is_valid_sale, local_day, parse_bound
 from tillwise.operators.dimensions import latest_by_key
 from tillwise.operators.facts import fact_sales
 from tillwise.operators.filters import BACKFILL, INCREMENTAL
-from tillwise.operators.joins import broadcast_if_small, null_safe_condition
+from tillwise.operators.joins import broadcast_if_small, null_safe_anti_join, null_safe_semi_join
 from tillwise.sources.tables import stored
 
 PAIR = ["invoiceno", "invoicedate"]
+GROUP = [*PAIR, "ingested_at"]
 
 
 def resolve_runs(runs: DataFrame, as_requested: bool = False) -> DataFrame:
@@ -131,27 +132,36 @@ def window_candidates(groups: DataFrame, resolved: DataFrame, whole_runs: list[i
     )
 
 
+def line_groups(lines: DataFrame) -> DataFrame:
+    """The different invoices, invoice times and ingest stamps of valid lines."""
+    return lines.where(is_valid_sale("quantity", "unitprice")).select(*GROUP).distinct()
+
+
+def replayed_groups(groups: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Those of ``groups`` whose lines the replayed run log stores: per pair, the ones its earliest run selects."""
+    # Dealt by pair first, so that neither the groups' runs nor the pairs' first runs are moved again.
+    cands = window_candidates(groups.repartition(*PAIR), resolved, deciding_whole_runs(resolved, min), tz=tz)
+    own = cands.groupBy(*GROUP).agg(F.min("run_id").alias("run_id"))
+    first = F.min("run_id").over(Window.partitionBy(*PAIR))
+    return own.withColumn("_first", first).where(F.col("run_id") == F.col("_first")).select(*GROUP)
+
+
+def lines_of_groups(lines: DataFrame, groups: DataFrame, kept: DataFrame) -> DataFrame:
+    """Valid lines whose group is in ``kept``; ``groups`` are all groups of the lines, and both are stored.
+
+    Lines are chosen by the shorter list, of groups kept or of groups left out.
+    It is stored, so Spark knows its size and broadcasts it while it is small: lines then never move.
+    """
+    valid = lines.where(is_valid_sale("quantity", "unitprice"))
+    if 2 * kept.count() <= groups.count():
+        return null_safe_semi_join(valid, kept, GROUP)
+    return null_safe_anti_join(valid, stored(null_safe_anti_join(groups, kept, GROUP), "groups-left-out"), GROUP)
+
+
 def replay_fact_lines(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:
     """Staging lines (all columns) that the replayed run log leaves stored as facts."""
-    valid = lines.where(is_valid_sale("quantity", "unitprice"))
-    keys = PAIR + ["ingested_at"]
-    groups = valid.select(*keys).distinct()
-    cands = window_candidates(groups, resolved, deciding_whole_runs(resolved, min), tz=tz)
-    first = Window.partitionBy(*PAIR)
-    accepted = (
-        cands.withColumn("_first", F.min("run_id").over(first))
-        .where(F.col("run_id") == F.col("_first"))
-        .select(*[F.col(k).alias(f"_a_{k}") for k in keys])
-    )
-    # Lines are removed through the groups that are NOT stored (a pair
-    # restaged into a later window, or a group no run selects).  That set is
-    # usually small, so adaptive execution can broadcast it and the lines
-    # never shuffle; when it is large the join stays a sort-merge join.
-    rejected = (
-        groups.join(accepted, null_safe_condition(groups, accepted, keys, "_a_"), "left_anti")
-        .select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    )
-    return valid.join(rejected, null_safe_condition(valid, rejected, keys, "_r_"), "left_anti")
+    groups = stored(line_groups(lines), "line-groups")
+    return lines_of_groups(lines, groups, stored(replayed_groups(groups, resolved, tz), "groups-kept"))
 
 
 def replay_facts(lines: DataFrame, resolved: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -205,12 +205,15 @@ def add_load(wh: Warehouse, facts: DataFrame, customers: DataFrame, products: Da
 
 
 def unstored(wh: Warehouse, facts: DataFrame, pairs: DataFrame, tz: str = "UTC") -> DataFrame:
-    """``facts`` without those whose invoice and time an earlier load stored; ``pairs`` are their different ones."""
+    """``facts`` without those whose invoice and time an earlier load stored; ``pairs`` are their different ones.
+
+    ``facts`` may be any rows with the columns of a pair.
+    """
     spark = facts.sparkSession
     if not wh.last_load(spark):
         return facts
     months = [r[0] for r in pairs.select(month_key(local_day("InvoiceDate", tz))).distinct().collect()]
-    known = null_safe_semi_join(wh.facts(spark, months).select(*FACT_PAIR), pairs, FACT_PAIR).distinct()
+    known = null_safe_semi_join(wh.facts(spark, months).select(*FACT_PAIR).distinct(), pairs, FACT_PAIR)
     return null_safe_anti_join(facts, known, FACT_PAIR)
 
 
