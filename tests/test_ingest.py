@@ -5,9 +5,12 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.fixtures import edge_staging
 from tillwise.operators import quality as dq
+from tillwise.operators.joins import new_invoices
 from tillwise.plans.ingest import StagingArea, ingest_batch, ingest_then_validate, wait_for_files
 from tillwise.plans.warehouse import Warehouse, load_star
 from tillwise.schemas import LANDING_LINES
@@ -76,3 +79,20 @@ def test_ingest_then_validate_reports_or_raises(spark, tmp_path):
         ingest_then_validate(parsed, area, [half, every])
     assert [(r.rules, r.failed, r.success) for r in dq.suite_outcomes(err.value.report).collect()] == [(2, 1, False)]
     assert area.read().count() == 2
+
+
+def test_lines_pass_known_invoices_without_being_sorted(spark, tmp_path):
+    staging = edge_staging(spark)
+    staging.write.parquet(str(tmp_path / "staging"))
+    staged, known = spark.read.parquet(str(tmp_path / "staging")), staging.where("invoiceno IS NOT NULL").first().invoiceno
+    batch = staged.where(F.col("invoiceno").isNotNull())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = new_invoices(batch, staged.where(F.col("invoiceno") == known))
+        plan = new._jdf.queryExecution().sparkPlan().toString()
+        assert "LeftAnti" in plan and not [step for step in plan.splitlines() if "SortMergeJoin" in step and "LeftAnti" in step]
+        expected = [tuple(r) for r in batch.where(F.col("invoiceno") != known).collect()]
+        assert_same_rows([tuple(r) for r in new.collect()], expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
