@@ -3,8 +3,8 @@
 A load run selects staging lines by a window: incremental runs on ingestion
 time (half-open), backfills on invoice time (closed), and a run with a
 missing bound selects the whole table.  Replaying the log one run at a time
-would be one chain of Spark jobs per run; instead the log is replayed in one
-plan:
+would be one chain of Spark jobs per run; instead the whole log is replayed at
+once:
 
 * every windowed run is expanded into the calendar days its window touches
   (a small table derived from the run log, not from the data, whose size is
