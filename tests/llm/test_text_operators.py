@@ -3,12 +3,16 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import LongType
 
 from tillwise.llm.decontamination import contaminated
 from tillwise.llm.main_text import main_text, page_blocks
 from tillwise.llm.near_duplicates import near_duplicate_classes
+from tillwise.llm.storage import small_batches, stored
 from tillwise.llm.surrogates import replace_personal_data
+from tillwise.llm.text_arrays import add_from_texts
 
 DOCS = "doc_id long, text string, keys string"
 
@@ -83,3 +87,22 @@ def test_strings_that_a_host_repeats_are_left_out_of_unmarked_pages(spark):
     rows += [(9, "http://other.example/", f"<div>{notice}</div>"), (10, None, None)]
     got = {r.page_id: (r.text, r.n_chars) for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: (t, len(t)) for i, t in enumerate(own)}, 9: (notice, len(notice)), 10: ("", 0)}
+
+
+def test_long_texts_are_in_memory_a_few_at_a_time(spark):
+    docs = spark.createDataFrame([(i, "x" * 300_000, "") for i in range(20)], DOCS).coalesce(1)
+    together = add_from_texts(docs, {"chars": LongType()}, lambda texts: [[sum(map(len, texts))] * len(texts)], keep_text=False)
+    assert together.columns == ["doc_id", "keys", "chars"]
+    got = together.collect()
+    assert [r.doc_id for r in got] == list(range(20)) and max(r.chars for r in got) <= 1_300_000
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    with small_batches(spark, "1m"):
+        handed = stored(docs.mapInArrow(rows, "n long"), "handed")
+    sizes = [r.n for r in handed.collect()]
+    assert sum(sizes) == 20 and max(sizes) <= 5 and spark.conf.get(name) == before

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
-from tillwise.llm.storage import filter_by_keys, row_key, stored
+from tillwise.llm.storage import filter_by_keys, row_key, small_batches, stored
 from tillwise.llm.text_arrays import add_from_texts, chunks, mix, word_hashes
 
 TILE = 2000
@@ -55,7 +55,7 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketches(docs: DataFrame, trees: int, length: int, words: int) -> DataFrame:
-    """Add ``node`` (hash of the shingle set; null without words), ``keys`` (a bucket per tree), ``mins`` and ``shingles``."""
+    """Replace ``text`` by ``node`` (hash of the shingle set; null without words), ``keys`` (a bucket per tree), ``mins`` and ``shingles``."""
     random = np.random.default_rng(11)
     factors = random.integers(1 << 30, 1 << 32, trees * length).astype(np.uint32) | np.uint32(1)
     shifts = random.integers(0, 1 << 32, trees * length).astype(np.uint32)
@@ -84,7 +84,7 @@ def sketches(docs: DataFrame, trees: int, length: int, words: int) -> DataFrame:
             out[3].extend(values[a:b].tobytes() if b > a else None for a, b in zip(starts, starts[1:], strict=False))
         return out
 
-    return add_from_texts(docs, {"node": LongType(), "keys": ArrayType(LongType()), "mins": BinaryType(), "shingles": BinaryType()}, sketch)
+    return add_from_texts(docs, {"node": LongType(), "keys": ArrayType(LongType()), "mins": BinaryType(), "shingles": BinaryType()}, sketch, keep_text=False)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -194,8 +194,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     or have no words stand alone.  Equal texts are compared once.
     """
     length = prefix_length(threshold, trees, recall)
-    rows = stored(sketches(docs.select("doc_id", "text", row_key().alias("row_key")), trees, length, words).drop("text")
-                  .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    with small_batches(docs.sparkSession):
+        rows = stored(sketches(docs.select("doc_id", "text", row_key().alias("row_key")), trees, length, words)
+                      .withColumn("row", F.monotonically_increasing_id()), "sketches")
     nodes = stored(rows.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("row").alias("row"), F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")).alias("first")), "nodes")
     buckets = rows.where("node IS NOT NULL").select("node", F.explode("keys").alias("key"))

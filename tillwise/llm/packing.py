@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from tillwise.llm.storage import running_start, stored
+from tillwise.llm.storage import running_start, small_batches, stored
 from tillwise.llm.text_arrays import add_from_texts, chunks
 
 #: Characters that Python takes for white space and the tokenizer does not, or whose lower case depends on neighbours,
@@ -83,7 +83,7 @@ def id_type(definition: str, end_id: int) -> str:
 
 
 def token_ids(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
-    """Add ``ids``: token ids of the whole ``text`` (null: empty) as numbers of type ``kind``, then ``end_id``."""
+    """Replace the whole ``text`` (null: empty) by ``ids``: its token ids as numbers of type ``kind``, then ``end_id``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([end_id], kind).tobytes()
 
@@ -92,7 +92,7 @@ def token_ids(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataF
         plain = [t or "" for t in texts]
         return [[ids + end for part in chunks(plain, 200_000) for ids in cache(plain[part])]]
 
-    return add_from_texts(docs, {"ids": BinaryType()}, encode)
+    return add_from_texts(docs, {"ids": BinaryType()}, encode, keep_text=False)
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -149,8 +149,9 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, length: int =
     """
     spark, unit = docs.sparkSession, length // classes
     kind = id_type(definition, end_id)
-    base = stored(token_ids(docs.select("doc_id", "text"), definition, end_id, kind).select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), (F.octet_length("ids") / np.dtype(kind).itemsize).cast("long").alias("tokens"), "ids"), "tokens")
+    with small_batches(spark):
+        base = stored(token_ids(docs.select("doc_id", "text"), definition, end_id, kind).select(
+            "doc_id", F.monotonically_increasing_id().alias("row"), (F.octet_length("ids") / np.dtype(kind).itemsize).cast("long").alias("tokens"), "ids"), "tokens")
     rest = F.col("tokens") % length
     sized = base.select("row", F.floor(F.col("tokens") / length).alias("full"), rest.alias("rest"),
                         F.floor(rest / unit).cast("int").alias("class"))
@@ -200,4 +201,5 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, length: int =
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     key = docs.schema["doc_id"].dataType.simpleString()
-    return base.join(loose, "row").mapInArrow(cut, f"doc_id {key}, {', '.join(f'`{n}` long' for n in names[1:])}")
+    with small_batches(spark):
+        return stored(base.join(loose, "row").mapInArrow(cut, f"doc_id {key}, {', '.join(f'`{n}` long' for n in names[1:])}"), "pieces")

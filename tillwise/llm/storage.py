@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import scratch_path
@@ -19,6 +22,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Inside, Spark hands long rows to Python about ``size`` bytes at a time.
+
+    By default ten thousand whole texts are in memory at once, in Spark's process and
+    again in Python's, for each running task.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def running_start(df: DataFrame, out: str, amount: Column, key: Column, group: list[str] | None = None,
                   rows_per_part: int = 50_000) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over all rows before this one, within ``group``.

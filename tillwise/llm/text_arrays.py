@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -124,21 +125,33 @@ def words_in_pieces(data: bytes, table: bytes, size: int = CHUNK_CHARS) -> Itera
     yield rest.split()
 
 
-def add_from_texts(rows: DataFrame, added: dict[str, DataType], compute: Callable[[list[str | None]], Sequence]) -> DataFrame:
-    """Add columns computed from a batch of whole texts (column ``text``) at a time.
+def text_slices(batch: pa.RecordBatch, limit: int = CHUNK_CHARS) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose ``text`` holds about ``limit`` bytes each, and at least one row."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1).tolist()
+    for begin, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+        yield batch.slice(begin, end - begin)
+
+
+def add_from_texts(rows: DataFrame, added: dict[str, DataType], compute: Callable[[list[str | None]], Sequence],
+                   keep_text: bool = True) -> DataFrame:
+    """Add columns computed from some whole texts (column ``text``) at a time.
 
     ``added`` gives each new column's Spark type; ``compute`` returns their
     values in that order.  All other columns pass through untouched, and earlier
-    columns of the new names are replaced.
+    columns of the new names are replaced.  Without ``keep_text`` the texts do not
+    travel back from Python.
     """
     rows = rows.select(*(F.col(f"`{c}`") for c in rows.columns if c not in added))
-    schema = StructType([*rows.schema.fields, *(StructField(k, v) for k, v in added.items())])
-    kinds = [to_arrow_type(f.dataType) for f in schema.fields[len(rows.columns):]]
+    kept = [i for i, c in enumerate(rows.columns) if keep_text or c != "text"]
+    schema = StructType([*(rows.schema.fields[i] for i in kept), *(StructField(k, v) for k, v in added.items())])
+    kinds = [to_arrow_type(f.dataType) for f in schema.fields[len(kept):]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = compute(batch.column(batch.schema.get_field_index("text")).to_pylist())
-            new = [pa.array(v, type=k) for v, k in zip(values, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
+            for part in text_slices(batch):
+                values = compute(part["text"].to_pylist())
+                new = [pa.array(v, type=k) for v, k in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *new], names=schema.names)
 
     return rows.mapInArrow(run, schema)
