@@ -3,12 +3,13 @@
 import random
 import re
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql.types import LongType
 
 from tillwise.llm.decontamination import contaminated
-from tillwise.llm.main_text import main_text, page_blocks
+from tillwise.llm.main_text import main_text, page_blocks, prefixes, suffix_tables
 from tillwise.llm.near_duplicates import near_duplicate_classes
 from tillwise.llm.storage import small_batches, stored
 from tillwise.llm.surrogates import replace_personal_data
@@ -89,6 +90,17 @@ def test_strings_that_a_host_repeats_are_left_out_of_unmarked_pages(spark):
     assert got == {**{i: (t, len(t)) for i, t in enumerate(own)}, 9: (notice, len(notice)), 10: ("", 0)}
 
 
+def test_suffixes_of_many_pages_share_a_table():
+    pages = [(i, 1, i % 7, i % 2 == 0, words(i, 3 + i % 9)) for i in range(500)]
+    batches = [pd.DataFrame(pages[k : k + 100], columns=["row", "host", "same", "article", "blocks"]) for k in range(0, 500, 100)]
+    wanted = [(row, host, same, *p) for row, host, same, article, blocks in pages for p in prefixes(blocks, None if article else 8)]
+    for rows, tables in ((100_000, 1), (1000, -(-len(wanted) // 1000))):
+        got = list(suffix_tables(batches, 8, rows))
+        assert len(got) == tables
+        assert [r for table in got for r in table.itertuples(index=False, name=None)] == wanted
+    assert list(suffix_tables(batches[:0], 8)) == []
+
+
 def test_long_texts_are_in_memory_a_few_at_a_time(spark):
     docs = spark.createDataFrame([(i, "x" * 300_000, "") for i in range(20)], DOCS).coalesce(1)
     together = add_from_texts(docs, {"chars": LongType()}, lambda texts: [[sum(map(len, texts))] * len(texts)], keep_text=False)

@@ -12,7 +12,7 @@ cover it whole.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -158,6 +158,22 @@ def prefixes(blocks: list[str], depth: int | None) -> list[tuple[int, int, int]]
     return out
 
 
+def suffix_tables(batches: Iterable[pd.DataFrame], depth: int, rows: int = 100_000) -> Iterator[pd.DataFrame]:
+    """The :func:`prefixes` of all pages (``row, host, same, article, blocks``), in tables of about ``rows`` rows.
+
+    Most pages have only a few, and a table for each page takes far longer than what it holds.
+    """
+    names, found = ["row", "host", "same", "place", "size", "prefix"], []
+    for batch in batches:
+        for row, host, same, article, blocks in batch.itertuples(index=False):
+            found += [(row, host, same, *p) for p in prefixes(list(blocks), None if article else depth)]
+            if len(found) >= rows:
+                yield pd.DataFrame(found, columns=names)
+                found = []
+    if found:
+        yield pd.DataFrame(found, columns=names)
+
+
 def _uncovered(blocks: list[str], runs: list[tuple[int, int]]) -> str:
     """The blocks without the tokens that ``runs`` (place and size) cover."""
     covered = {i for place, size in runs for i in range(place, place + size)}
@@ -189,14 +205,8 @@ def main_text(pages: DataFrame, depth: int = 8, least_share: float = 0.5, least_
     hosts = stored(parsed.where("size(blocks) > 0").select("host", "same").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
                    .where(F.col("all_pages") >= least_pages), "hosts")
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, host, same, article, blocks in batch.itertuples(index=False):
-                found = pd.DataFrame(prefixes(list(blocks), None if article else depth), columns=["place", "size", "prefix"])
-                yield found.assign(row=row, host=host, same=same)[["row", "host", "same", "place", "size", "prefix"]]
-
     array = stored(parsed.where("size(blocks) > 0").join(hosts, "host", "left_semi").select("row", "host", "same", "article", "blocks").mapInPandas(
-        suffixes, "row long, host long, same long, place int, size int, prefix long"), "suffixes")
+        lambda batches: suffix_tables(batches, depth), "row long, host long, same long, place int, size int, prefix long"), "suffixes")
     key = ["host", "size", "prefix"]
     ranges = stored(array.groupBy(*key, "same").agg(F.count("*").alias("n")).groupBy(*key).agg(F.count("*").alias("pages"), F.sum("n").alias("n"))
                     .where(F.col("pages") >= least_pages).join(hosts, "host").where(F.col("pages") >= least_share * F.col("all_pages")).select(*key, "n"), "ranges")
