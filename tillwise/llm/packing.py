@@ -15,6 +15,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,12 @@ from tillwise.llm.text_arrays import add_from_texts, chunks
 
 #: Characters that Python takes for white space and the tokenizer does not, or whose lower case depends on neighbours,
 #: and the start of special tokens.
-_WHOLE = re.compile("[\x1c-\x1fΣ]|<\\|")
+_WHOLE = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
+#: Small letters that have been letters in every version of Unicode, of the Latin and Cyrillic scripts.
+_LETTERS = "".join(chr(c) for first, last in ("az", "ßö", "øſ", "аџ") for c in range(ord(first), ord(last) + 1))
+_WORD = re.compile(f"[{_LETTERS}]+")
+#: A word and the punctuation after it.  An apostrophe can belong to letters that follow.
+_ENDING = re.compile(rf"(.*[0-9{_LETTERS}])([!-&(-/:-@\[-`{{-~]+)")
 
 
 class WordCache:
@@ -43,32 +49,68 @@ class WordCache:
         # When ``ids`` is full it becomes ``old``; words still in use return from there.
         self.ids: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        splitter = self.tokenizer.pre_tokenizer
+        #: What the tokenizer's model gets for each letter.
+        self.forms = {ord(c): "".join(part for part, _ in splitter.pre_tokenize_str(c)) for c in _LETTERS} if splitter else {}
+        parts = [part for part, _ in splitter.pre_tokenize_str(_LETTERS + ",é.1)")] if splitter else []
+        #: Whether the model gets letters that stand together as one word, and punctuation by itself.
+        self.by_kind = parts[:2] == ["".join(self.forms.values()), ","] and len(parts) == 6
 
     def _encode(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
         # One text a call: a batch call starts threads of its own, and Spark's tasks already fill the cores.
         found = self.tokenizer.encode(text, add_special_tokens=False)
         return np.array(found.ids, self.kind), found.offsets
 
-    def _learn(self, words: list[str]) -> None:
+    def _cut(self, words: list[str], ids: np.ndarray, cuts: list[int]) -> None:
+        """Give each word its part of ``ids``, which ends before its entry in ``cuts``."""
+        data, begin = ids.tobytes(), 0
+        for word, cut in zip(words, cuts, strict=True):
+            end = cut * ids.itemsize
+            self.ids[word], begin = data[begin:end], end
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Take words of letters straight to the tokenizer's model, which costs less than normalizing and splitting them first."""
+        tokenize = self.tokenizer.model.tokenize
+        found = [[token.id for token in tokenize(word if word.isascii() else word.translate(self.forms))] for word in words]
+        self._cut(words, np.fromiter(chain.from_iterable(found), self.kind), list(accumulate(map(len, found))))
+
+    def _learn_others(self, words: list[str]) -> None:
         """Encode a few words in one call, which costs less than one each, and cut the ids where the next word begins."""
         ids, offsets = self._encode(" ".join(words))
         ends = np.cumsum([len(w) + 1 for w in words])
-        cuts = np.searchsorted([begin for begin, _ in offsets], ends) * ids.itemsize
-        data, begin = ids.tobytes(), 0
-        for word, end in zip(words, cuts.tolist(), strict=True):
-            self.ids[word], begin = data[begin:end], end
+        self._cut(words, ids, np.searchsorted([begin for begin, _ in offsets], ends).tolist())
+
+    def _learn(self, words: set[str]) -> None:
+        """Add words that ``ids`` lacks."""
+        self.ids.update((w, self.old[w]) for w in words if w in self.old)
+        letters, others, ended = [], [], {}
+        for word in words.difference(self.ids):
+            if self.by_kind and _WORD.fullmatch(word):
+                letters.append(word)
+            elif self.by_kind and (parts := _ENDING.fullmatch(word)):
+                ended[word] = parts.groups()
+            else:
+                others.append(word)
+        self._learn_letters(letters)
+        for begin in range(0, len(others), 64):
+            self._learn_others(others[begin : begin + 64])
+        if ended:
+            self._learn(set(chain.from_iterable(ended.values())).difference(self.ids))
+            self.ids.update((word, self.ids[stem] + self.ids[ending]) for word, (stem, ending) in ended.items())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of a few texts, whose new words are learned together."""
         if len(self.ids) > self.most:
             self.old, self.ids = self.ids, {}
-        split = [None if _WHOLE.search(t) else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower().split() for t in texts]
-        missing = set().union(*(words for words in split if words)).difference(self.ids)
-        self.ids.update((w, self.old[w]) for w in missing if w in self.old)
-        new = [w for w in missing if w not in self.ids]
-        for begin in range(0, len(new), 64):
-            self._learn(new[begin : begin + 64])
-        return [self._encode(t)[0].tobytes() if words is None else b"".join(map(self.ids.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
+        split = [None if any(c in t for c in _WHOLE) else (t if t.isascii() else unicodedata.normalize("NFC", t)).lower().split() for t in texts]
+        words = list(chain.from_iterable(filter(None, split)))
+        found = list(map(self.ids.get, words))
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        self._learn({words[i] for i in unknown})
+        for i in unknown:
+            found[i] = self.ids[words[i]]
+        known = iter(found)
+        return [self._encode(t)[0].tobytes() if own is None else b"".join(islice(known, len(own))) for t, own in zip(texts, split, strict=True)]
 
 
 @lru_cache(maxsize=1)
